@@ -1,0 +1,92 @@
+"""Streaming state accounting, derived from the data and the run schedule.
+
+A stateful streaming operator keeps a key from the run that first reads it
+until the run after which the watermark has passed the key's expiry.  Counting
+keys that enter and leave per run, and accumulating, gives the exact number of
+rows each operator holds after every run, without replaying the stream.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ordertide.operators.lines import has_lines
+from ordertide.operators.quantiles import nearest_rank
+from ordertide.operators.runs import first_run_reaching
+from ordertide.operators.watermark import attach, combine_min, is_late, run_watermarks
+from ordertide.plans import common
+
+DELAY_SECONDS = 120
+
+
+def _interval(seconds: int):
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))
+
+
+def _held(keys: DataFrame, marks: DataFrame, operator: str) -> DataFrame:
+    """``keys`` has ``enter_seq`` and ``expiry``; count rows held after each run."""
+    left = first_run_reaching(keys, "expiry", marks, "wm_after", prefix="leave")
+    enter = left.groupBy(F.col("enter_seq").alias("run_seq")).agg(F.count(F.lit(1)).alias("_in"))
+    leave = left.where(F.col("leave_run_seq").isNotNull()).groupBy(F.col("leave_run_seq").alias("run_seq")).agg(F.count(F.lit(1)).alias("_out"))
+    upto = Window.orderBy("run_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per = marks.select("run_id", "run_seq").join(F.broadcast(enter), "run_seq", "left").join(F.broadcast(leave), "run_seq", "left")
+    return per.select(
+        F.lit(operator).alias("operator"),
+        "run_id",
+        (F.sum(F.coalesce("_in", F.lit(0))).over(upto) - F.sum(F.coalesce("_out", F.lit(0))).over(upto)).cast("long").alias("state_rows"),
+    )
+
+
+def state_size_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows held after every run by deduplication, the 1-minute windows and the order-payment join."""
+    runs = common.runs(spark, data_dir)
+    orders = common.read_orders(spark, data_dir, cols=["order_id", "store_id", "items", *common.LINEAGE_COLS]).where(F.col("event_time").isNotNull())
+    line_rows = orders.where(has_lines("items"))
+    line_marks = run_watermarks(line_rows, runs, "event_time", DELAY_SECONDS)
+
+    # Deduplication within the watermark: a key is kept until the watermark passes its time plus the delay.
+    first = common.first_read(line_rows.select("order_id", "store_id", "event_time", "run_id", "run_seq", "uploaded_at", *common.LINEAGE_COLS), "order_id")
+    first = attach(first, line_marks, cols=("wm_before",)).where(~is_late())
+    dedup_keys = first.select(F.col("run_seq").alias("enter_seq"), (F.col("event_time") + _interval(DELAY_SECONDS)).alias("expiry"))
+    dedup = _held(dedup_keys, line_marks, "dedup_orders_bounded")
+
+    # Tumbling windows per outlet: a window is held from its first row until the watermark reaches its end.
+    win = first.withColumn("window_end", F.window("event_time", "1 minute").end)
+    win_keys = win.groupBy("store_id", "window_end").agg(F.min("run_seq").alias("enter_seq")).select("enter_seq", F.col("window_end").alias("expiry"))
+    windows = _held(win_keys, line_marks, "gold_store_revenue_tumbling")
+
+    # Order-payment join: orders are held until the watermark passes t + 15 min, payments until it passes their time.
+    pays = common.read_payments(spark, data_dir, cols=["payment_id", "order_id", "status"]).where(F.col("event_time").isNotNull())
+    join_marks = combine_min(run_watermarks(orders, runs, "event_time", DELAY_SECONDS), run_watermarks(pays, runs, "event_time", DELAY_SECONDS))
+    o = attach(common.first_read(orders.select("order_id", "event_time", "run_id", "run_seq", "uploaded_at", *common.LINEAGE_COLS), "order_id"), join_marks, cols=("wm_before",)).where(~is_late())
+    p = attach(pays.where(F.col("status") == "SUCCESS").select("event_time", "run_id", "run_seq"), join_marks, cols=("wm_before",)).where(~is_late())
+    join_keys = o.select(F.col("run_seq").alias("enter_seq"), (F.col("event_time") + _interval(15 * 60)).alias("expiry")).unionByName(
+        p.select(F.col("run_seq").alias("enter_seq"), F.col("event_time").alias("expiry"))
+    )
+    join = _held(join_keys, join_marks, "order_payment_join")
+    return dedup.unionByName(windows).unionByName(join)
+
+
+def join_state_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per join side: rows, and how many runs and seconds they stay in state (nearest-rank p50, p95, max)."""
+    runs = common.runs(spark, data_dir)
+    orders = common.read_orders(spark, data_dir, cols=["order_id", *common.LINEAGE_COLS]).where(F.col("event_time").isNotNull())
+    pays = common.read_payments(spark, data_dir, cols=["status"]).where(F.col("event_time").isNotNull())
+    marks = combine_min(run_watermarks(orders, runs, "event_time", DELAY_SECONDS), run_watermarks(pays, runs, "event_time", DELAY_SECONDS))
+    o = attach(common.first_read(orders.select("order_id", "event_time", "run_id", "run_seq", "run_finished_at", "uploaded_at", *common.LINEAGE_COLS), "order_id"), marks, cols=("wm_before",)).where(~is_late())
+    p = attach(pays.where(F.col("status") == "SUCCESS").select("event_time", "run_id", "run_seq", "run_finished_at"), marks, cols=("wm_before",)).where(~is_late())
+    held = o.select(F.lit("orders").alias("side"), "run_seq", "run_finished_at", (F.col("event_time") + _interval(15 * 60)).alias("expiry")).unionByName(
+        p.select(F.lit("payments").alias("side"), "run_seq", "run_finished_at", F.col("event_time").alias("expiry"))
+    )
+    released = first_run_reaching(held, "expiry", marks, "wm_after", prefix="release").where(F.col("release_run_seq").isNotNull())
+    spans = released.select(
+        "side",
+        (F.col("release_run_seq") - F.col("run_seq")).alias("runs_held"),
+        (F.unix_seconds("release_at") - F.unix_seconds("run_finished_at")).alias("seconds_held"),
+    )
+    q_runs = nearest_rank(spans, "side", "runs_held", {"p50_runs": 0.5, "p95_runs": 0.95}, bucket_width=64)
+    q_secs = nearest_rank(spans, "side", "seconds_held", {"p50_s": 0.5, "p95_s": 0.95}, bucket_width=256).withColumnRenamed("side", "_side").drop("n")
+    mx = spans.groupBy(F.col("side").alias("_s")).agg(F.max("runs_held").alias("max_runs"), F.max("seconds_held").alias("max_s"))
+    out = q_runs.join(q_secs, q_runs["side"] == q_secs["_side"]).join(mx, q_runs["side"] == mx["_s"])
+    return out.select("side", F.col("n").alias("rows_released"), "p50_runs", "p95_runs", "max_runs", "p50_s", "p95_s", "max_s")
