@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 BUCKET_SECONDS = 60
 MAX_BROADCAST_BUCKETS = 2_000_000
 
+# Row counts of bucket tables already measured, by the plan's semantic hash, so
+# the size check runs once per distinct schedule rather than once per lookup.
+_MEASURED: dict = {}
+
+
+def _bounded(df: DataFrame, limit: int) -> bool:
+    key = df.semanticHash()
+    if key not in _MEASURED:
+        _MEASURED[key] = df.count()
+    return _MEASURED[key] <= limit
+
 
 def _bucket(ts, width: int) -> F.Column:
     return F.floor(F.unix_micros(ts) / F.lit(width * 1_000_000)).cast("long")
@@ -36,7 +47,7 @@ def interval_lookup(df: DataFrame, at_col: str, intervals: DataFrame, lo: str, h
         *[F.col(c).alias(f"_p_{c}") for c in payload],
     )
     first_bucket = buckets.select(F.min("_bk")).scalar()
-    if buckets.count() <= MAX_BROADCAST_BUCKETS:
+    if _bounded(buckets, MAX_BROADCAST_BUCKETS):
         buckets = F.broadcast(buckets)
     at = F.col(at_col)
     keyed = df.withColumn("_bk", F.greatest(_bucket(at, bucket_seconds), first_bucket))

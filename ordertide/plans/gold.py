@@ -36,13 +36,19 @@ def counted_orders(spark: SparkSession, data_dir: str, delay_seconds: int = DELA
     The watermark follows the line stream: the latest event time among lines
     read before a run, minus the delay.  An order is late when its first-read
     copy is at or behind the watermark of the run that read it.
+
+    Copies of an order carry its event time, and a copy is never read before
+    the first one, so the running maximum over first-read copies equals the
+    running maximum over all rows: the watermark is computed from the
+    deduplicated orders, and both branches share one shuffle of the landing
+    table.
     """
     rows = common.read_orders(spark, data_dir, cols=["order_id", "store_id", "items", *common.LINEAGE_COLS])
     rows = rows.where(F.col("event_time").isNotNull() & has_lines("items"))
-    marks = run_watermarks(rows, common.runs(spark, data_dir), "event_time", delay_seconds)
     first = common.first_read(
         rows.select("order_id", "store_id", "items", "event_time", "run_id", "uploaded_at", *common.LINEAGE_COLS), "order_id"
     )
+    marks = run_watermarks(first, common.runs(spark, data_dir), "event_time", delay_seconds)
     first = attach(first, marks, cols=("wm_before", "final_wm"))
     return first.withColumn("late", is_late("event_time", "wm_before")).withColumn(
         "revenue", lines_revenue("items")
@@ -191,7 +197,12 @@ def stale_dimension_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- orders and payments ------------------------------------------------------
 
 def _join_inputs(spark: SparkSession, data_dir: str, delay_seconds: int = DELAY_SECONDS):
-    """Kept orders, kept successful payments and the per-run global watermark."""
+    """Kept orders, kept successful payments and the per-run global watermark.
+
+    Each stream's watermark is computed from its first-read copies (copies
+    share their event time), so the deduplication shuffle feeds both the
+    watermark and the kept rows.
+    """
     runs = common.runs(spark, data_dir)
     orders = common.read_orders(spark, data_dir, cols=["order_id", "store_id", "order_total", *common.LINEAGE_COLS]).where(
         F.col("event_time").isNotNull()
@@ -199,17 +210,17 @@ def _join_inputs(spark: SparkSession, data_dir: str, delay_seconds: int = DELAY_
     pays = common.read_payments(spark, data_dir, cols=["payment_id", "order_id", "status", *common.LINEAGE_COLS]).where(
         F.col("event_time").isNotNull()
     )
+    first = common.first_read(orders.select("order_id", "store_id", "order_total", "event_time", "run_id", "uploaded_at", *common.LINEAGE_COLS), "order_id")
+    first_pay = common.first_read(pays.select("payment_id", "order_id", "status", "event_time", "run_id", "uploaded_at", *common.LINEAGE_COLS), "payment_id")
     marks = combine_min(
-        run_watermarks(orders, runs, "event_time", delay_seconds),
-        run_watermarks(pays, runs, "event_time", delay_seconds),
+        run_watermarks(first, runs, "event_time", delay_seconds),
+        run_watermarks(first_pay, runs, "event_time", delay_seconds),
     )
-    first = common.first_read(orders.select("order_id", "store_id", "order_total", "event_time", "run_id", "uploaded_at", *common.LINEAGE_COLS), "order_id")
     kept_orders = attach(first, marks, cols=("wm_before",)).where(~is_late("event_time", "wm_before")).select(
         "order_id", "store_id", "order_total", F.col("event_time").alias("order_time")
     )
-    success = pays.where(F.col("status") == "SUCCESS")
-    first_pay = common.first_read(success.select("payment_id", "order_id", "event_time", "run_id", "uploaded_at", *common.LINEAGE_COLS), "payment_id")
-    kept_pays = attach(first_pay, marks, cols=("wm_before",)).where(~is_late("event_time", "wm_before")).select(
+    success = first_pay.where(F.col("status") == "SUCCESS")
+    kept_pays = attach(success, marks, cols=("wm_before",)).where(~is_late("event_time", "wm_before")).select(
         "payment_id", F.col("order_id").alias("_pay_order_id"), F.col("event_time").alias("payment_time")
     )
     return kept_orders, kept_pays, marks
