@@ -41,13 +41,15 @@ def _first_alert(times_us: list, n: int, span_us: int):
     return None
 
 
-def repeated_failures(failed: DataFrame, n: int = 3, within: str = "10 minutes", delay: str = "2 minutes") -> DataFrame:
+def repeated_failures(failed: DataFrame, n: int = 3, within: str = "10 minutes", delay: str = "30 minutes") -> DataFrame:
     """Alert once per order with ``n`` failed attempts within ``within``, in any arrival order.
 
     ``failed`` has ``order_id``, ``payment_id`` and ``event_time`` of failed
     attempts.  Failure times are kept per order in state, evaluated in event
     time order, counted once per payment id, and the state is dropped when the
-    watermark passes the newest failure plus the span.
+    watermark passes the newest failure plus the span.  Spark drops input rows
+    that arrive behind the watermark before they reach the state function, so
+    ``delay`` is the lateness the detector tolerates.
     """
     span_us = int(pd.Timedelta(within).total_seconds() * 1_000_000)
 
@@ -73,7 +75,8 @@ def repeated_failures(failed: DataFrame, n: int = 3, within: str = "10 minutes",
                 alerted = True
                 out.append((key[0], pd.Timestamp(hit[0] * 1000), int(hit[1])))
         state.update((times, ids, alerted))
-        state.setTimeoutTimestamp(max(times) // 1000 + span_us // 1000)
+        expiry_ms = max(times) // 1000 + span_us // 1000
+        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
         if out:
             yield pd.DataFrame(out, columns=["order_id", "alert_time", "failures_in_span"])
 
