@@ -16,16 +16,23 @@ from pyspark.sql import functions as F
 BUCKET_SECONDS = 60
 MAX_BROADCAST_BUCKETS = 2_000_000
 
-# Row counts of bucket tables already measured, by the plan's semantic hash, so
-# the size check runs once per distinct schedule rather than once per lookup.
+# (first bucket, row count) of bucket tables already measured, by the plan's
+# semantic hash, so the size check runs once per distinct schedule rather than
+# once per lookup.
 _MEASURED: dict = {}
 
 
-def _bounded(df: DataFrame, limit: int) -> bool:
-    key = df.semanticHash()
+def _measure(buckets: DataFrame):
+    """First bucket and row count of a bucket table, in one small job.
+
+    The first bucket becomes a literal in the row-side plan; a literal keeps
+    two uses of the same input identical, so Spark can reuse their shuffles.
+    """
+    key = buckets.semanticHash()
     if key not in _MEASURED:
-        _MEASURED[key] = df.count()
-    return _MEASURED[key] <= limit
+        row = buckets.agg(F.min("_bk").alias("lo"), F.count(F.lit(1)).alias("n")).first()
+        _MEASURED[key] = (row["lo"], row["n"])
+    return _MEASURED[key]
 
 
 def _bucket(ts, width: int) -> F.Column:
@@ -46,11 +53,12 @@ def interval_lookup(df: DataFrame, at_col: str, intervals: DataFrame, lo: str, h
         F.col(hi).alias("_hi"),
         *[F.col(c).alias(f"_p_{c}") for c in payload],
     )
-    first_bucket = buckets.select(F.min("_bk")).scalar()
-    if _bounded(buckets, MAX_BROADCAST_BUCKETS):
+    first_bucket, n_buckets = _measure(buckets)
+    if n_buckets <= MAX_BROADCAST_BUCKETS:
         buckets = F.broadcast(buckets)
     at = F.col(at_col)
-    keyed = df.withColumn("_bk", F.greatest(_bucket(at, bucket_seconds), first_bucket))
+    lowest = F.lit(first_bucket if first_bucket is not None else 0).cast("long")
+    keyed = df.withColumn("_bk", F.greatest(_bucket(at, bucket_seconds), lowest))
     cond = (keyed["_bk"] == buckets["_bk"]) & (at <= buckets["_hi"]) & (buckets["_lo"].isNull() | (at > buckets["_lo"]))
     joined = keyed.join(buckets, cond, "left")
     return joined.select(*[keyed[c] for c in df.columns], *[F.col(f"_p_{c}").alias(c) for c in payload])
