@@ -39,6 +39,7 @@ JOBS = {
     "sliding_overcount_ratio": gold.sliding_overcount_ratio,
     "revenue_reconciliation": gold.revenue_reconciliation,
     "corrected_daily_revenue": gold.corrected_daily_revenue,
+    "late_order_capture": gold.late_order_capture,
     "backfill_store_revenue": gold.backfill_store_revenue,
     "gold_enriched_order_lines": gold.gold_enriched_order_lines,
     "gold_enriched_fresh": gold.gold_enriched_fresh,

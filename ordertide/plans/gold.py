@@ -114,6 +114,29 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_order_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders the gold windows dropped as late: a side table for later correction.
+
+    Spark has no side output for rows a watermark drops, so they are found by
+    comparing each order's first-read copy with the watermark of its run.
+    """
+    from ordertide.functions.time import local_date
+
+    late = counted_orders(spark, data_dir).where(F.col("late"))
+    return late.select(
+        "order_id",
+        "store_id",
+        "event_time",
+        local_date("event_time").alias("order_date"),
+        "run_id",
+        F.col("wm_before").alias("watermark"),
+        seconds_between("wm_before", "event_time").alias("behind_s"),
+        "revenue",
+        "units",
+        *common.LINEAGE_COLS,
+    )
+
+
 def corrected_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily outlet revenue with recovered late orders added and shown apart."""
     from ordertide.functions.time import local_date
