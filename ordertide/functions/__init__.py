@@ -1,7 +1,9 @@
 """Column expressions shared by the operators.  All are built-in Spark SQL
 functions, so they stay inside whole-stage code generation."""
 
-from ordertide.functions.time import (  # noqa: F401
+from ordertide.functions.money import line_amount
+from ordertide.functions.payload import decode_customer_order
+from ordertide.functions.time import (
     BUSINESS_OFFSET_SECONDS,
     event_time_reason,
     local_date,
@@ -10,5 +12,15 @@ from ordertide.functions.time import (  # noqa: F401
     parse_event_time,
     seconds_between,
 )
-from ordertide.functions.money import line_amount  # noqa: F401
-from ordertide.functions.payload import decode_customer_order  # noqa: F401
+
+__all__ = [
+    "BUSINESS_OFFSET_SECONDS",
+    "decode_customer_order",
+    "event_time_reason",
+    "line_amount",
+    "local_date",
+    "local_hour_start",
+    "millis_between",
+    "parse_event_time",
+    "seconds_between",
+]

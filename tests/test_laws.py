@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ordertide.plans import gold, lateness, layers, payments, quality, sales, topic, windows
+from ordertide.plans import gold, lateness, layers, payments, sales, topic, windows
 from ordertide.plans.catalog import JOBS
 from ordertide.sources import tables
 from tests.conftest import data_root, sf_dir

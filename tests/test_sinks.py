@@ -77,6 +77,7 @@ def test_corrected_revenue_rerun_rewrites_only_its_dates(spark, tmp_path):
 
 def test_dimension_csv_loads_with_explicit_schema_unchanged(spark, tmp_path):
     path = tmp_path / "stores.csv"
+    # a made-up dimension file with a padded id, an empty city and a late-added row
     path.write_text("store_id,city,region,added_at\n STR-1,Pune,WEST,\nSTR-2,,EAST,2026-09-14T10:00:00Z\n")
     df = load_dimension(spark, str(path), OUTLETS)
     rows = sorted(df.collect(), key=lambda r: r.store_id)
