@@ -301,12 +301,15 @@ def _dedup(spark: SparkSession, data_dir: str, bounded: bool) -> DataFrame:
     so the survivors are the same whenever copies share their event time.
     """
     rows = common.read_orders(spark, data_dir, cols=["order_id", *common.LINEAGE_COLS]).where(F.col("event_time").isNotNull())
-    marks = run_watermarks(rows, common.runs(spark, data_dir), "event_time", DELAY_SECONDS)
-    on_time = attach(rows.select("order_id", "event_time", "run_id", "run_seq", "uploaded_at", *common.LINEAGE_COLS), marks, cols=("wm_before",)).where(
-        ~is_late("event_time", "wm_before")
-    )
+    rows = rows.select("order_id", "event_time", "run_id", "run_seq", "uploaded_at", *common.LINEAGE_COLS)
+    # Copies share their event time, so the running maximum over first-read
+    # copies is the watermark, and the first-read copy is on time exactly when
+    # some copy is: the survivors are the on-time first-read copies.
+    first = common.first_read(rows, "order_id")
+    marks = run_watermarks(first, common.runs(spark, data_dir), "event_time", DELAY_SECONDS)
+    on_time = attach(rows, marks, cols=("wm_before",)).where(~is_late("event_time", "wm_before"))
     if not bounded:
-        survivors = common.first_read(on_time, "order_id")
+        survivors = attach(first, marks, cols=("wm_before",)).where(~is_late("event_time", "wm_before")).drop("wm_before")
     else:
         # A copy survives if no earlier-read on-time copy of its key is still remembered.
         # Keys live from their survivor's run until the watermark passes event_time + delay;

@@ -38,16 +38,34 @@ def _held(keys: DataFrame, marks: DataFrame, operator: str) -> DataFrame:
     )
 
 
+def _join_sides(spark: SparkSession, data_dir: str):
+    """First-read orders and payments with a valid time, and the join's per-run watermark.
+
+    Copies share their event time, so each stream's watermark comes from its
+    first-read copies and reuses the deduplication shuffle.
+    """
+    runs = common.runs(spark, data_dir)
+    orders = common.read_orders(spark, data_dir, cols=["order_id", *common.LINEAGE_COLS]).where(F.col("event_time").isNotNull())
+    pays = common.read_payments(spark, data_dir, cols=["payment_id", "status", *common.LINEAGE_COLS]).where(F.col("event_time").isNotNull())
+    o = common.first_read(orders.select("order_id", "event_time", "run_id", "run_seq", "run_finished_at", "uploaded_at", *common.LINEAGE_COLS), "order_id")
+    p = common.first_read(pays.select("payment_id", "status", "event_time", "run_id", "run_seq", "run_finished_at", "uploaded_at", *common.LINEAGE_COLS), "payment_id")
+    marks = combine_min(run_watermarks(o, runs, "event_time", DELAY_SECONDS), run_watermarks(p, runs, "event_time", DELAY_SECONDS))
+    kept_o = attach(o, marks, cols=("wm_before",)).where(~is_late())
+    kept_p = attach(p.where(F.col("status") == "SUCCESS"), marks, cols=("wm_before",)).where(~is_late())
+    return kept_o, kept_p, marks
+
+
 def state_size_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows held after every run by deduplication, the 1-minute windows and the order-payment join."""
     runs = common.runs(spark, data_dir)
-    orders = common.read_orders(spark, data_dir, cols=["order_id", "store_id", "items", *common.LINEAGE_COLS]).where(F.col("event_time").isNotNull())
-    line_rows = orders.where(has_lines("items"))
-    line_marks = run_watermarks(line_rows, runs, "event_time", DELAY_SECONDS)
-
-    # Deduplication within the watermark: a key is kept until the watermark passes its time plus the delay.
+    line_rows = common.read_orders(spark, data_dir, cols=["order_id", "store_id", "items", *common.LINEAGE_COLS]).where(
+        F.col("event_time").isNotNull() & has_lines("items")
+    )
     first = common.first_read(line_rows.select("order_id", "store_id", "event_time", "run_id", "run_seq", "uploaded_at", *common.LINEAGE_COLS), "order_id")
+    line_marks = run_watermarks(first, runs, "event_time", DELAY_SECONDS)
     first = attach(first, line_marks, cols=("wm_before",)).where(~is_late())
+
+    # Deduplication within the watermark: a key is kept until the watermark passes its time plus the delay.
     dedup_keys = first.select(F.col("run_seq").alias("enter_seq"), (F.col("event_time") + _interval(DELAY_SECONDS)).alias("expiry"))
     dedup = _held(dedup_keys, line_marks, "dedup_orders_bounded")
 
@@ -57,10 +75,7 @@ def state_size_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = _held(win_keys, line_marks, "gold_store_revenue_tumbling")
 
     # Order-payment join: orders are held until the watermark passes t + 15 min, payments until it passes their time.
-    pays = common.read_payments(spark, data_dir, cols=["payment_id", "order_id", "status"]).where(F.col("event_time").isNotNull())
-    join_marks = combine_min(run_watermarks(orders, runs, "event_time", DELAY_SECONDS), run_watermarks(pays, runs, "event_time", DELAY_SECONDS))
-    o = attach(common.first_read(orders.select("order_id", "event_time", "run_id", "run_seq", "uploaded_at", *common.LINEAGE_COLS), "order_id"), join_marks, cols=("wm_before",)).where(~is_late())
-    p = attach(pays.where(F.col("status") == "SUCCESS").select("event_time", "run_id", "run_seq"), join_marks, cols=("wm_before",)).where(~is_late())
+    o, p, join_marks = _join_sides(spark, data_dir)
     join_keys = o.select(F.col("run_seq").alias("enter_seq"), (F.col("event_time") + _interval(15 * 60)).alias("expiry")).unionByName(
         p.select(F.col("run_seq").alias("enter_seq"), F.col("event_time").alias("expiry"))
     )
@@ -70,12 +85,7 @@ def state_size_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_state_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per join side: rows, and how many runs and seconds they stay in state (nearest-rank p50, p95, max)."""
-    runs = common.runs(spark, data_dir)
-    orders = common.read_orders(spark, data_dir, cols=["order_id", *common.LINEAGE_COLS]).where(F.col("event_time").isNotNull())
-    pays = common.read_payments(spark, data_dir, cols=["status"]).where(F.col("event_time").isNotNull())
-    marks = combine_min(run_watermarks(orders, runs, "event_time", DELAY_SECONDS), run_watermarks(pays, runs, "event_time", DELAY_SECONDS))
-    o = attach(common.first_read(orders.select("order_id", "event_time", "run_id", "run_seq", "run_finished_at", "uploaded_at", *common.LINEAGE_COLS), "order_id"), marks, cols=("wm_before",)).where(~is_late())
-    p = attach(pays.where(F.col("status") == "SUCCESS").select("event_time", "run_id", "run_seq", "run_finished_at"), marks, cols=("wm_before",)).where(~is_late())
+    o, p, marks = _join_sides(spark, data_dir)
     held = o.select(F.lit("orders").alias("side"), "run_seq", "run_finished_at", (F.col("event_time") + _interval(15 * 60)).alias("expiry")).unionByName(
         p.select(F.lit("payments").alias("side"), "run_seq", "run_finished_at", F.col("event_time").alias("expiry"))
     )
@@ -85,8 +95,7 @@ def join_state_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("release_run_seq") - F.col("run_seq")).alias("runs_held"),
         (F.unix_seconds("release_at") - F.unix_seconds("run_finished_at")).alias("seconds_held"),
     )
-    q_runs = nearest_rank(spans, "side", "runs_held", {"p50_runs": 0.5, "p95_runs": 0.95}, bucket_width=64)
-    q_secs = nearest_rank(spans, "side", "seconds_held", {"p50_s": 0.5, "p95_s": 0.95}, bucket_width=256).withColumnRenamed("side", "_side").drop("n")
-    mx = spans.groupBy(F.col("side").alias("_s")).agg(F.max("runs_held").alias("max_runs"), F.max("seconds_held").alias("max_s"))
-    out = q_runs.join(q_secs, q_runs["side"] == q_secs["_side"]).join(mx, q_runs["side"] == mx["_s"])
+    q_runs = nearest_rank(spans, "side", "runs_held", {"p50_runs": 0.5, "p95_runs": 0.95, "max_runs": 1.0}, bucket_width=64)
+    q_secs = nearest_rank(spans, "side", "seconds_held", {"p50_s": 0.5, "p95_s": 0.95, "max_s": 1.0}, bucket_width=256)
+    out = q_runs.join(q_secs.withColumnRenamed("side", "_side").drop("n"), F.col("side") == F.col("_side"))
     return out.select("side", F.col("n").alias("rows_released"), "p50_runs", "p95_runs", "max_runs", "p50_s", "p95_s", "max_s")
