@@ -75,7 +75,12 @@ def combine_min(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def attach(rows: DataFrame, marks: DataFrame, cols=("wm_before", "final_wm"), run_col: str = "run_id") -> DataFrame:
-    """Broadcast the per-run watermark table back onto the rows."""
+    """Broadcast the per-run watermark table back onto the rows.
+
+    The table has exactly one row per successful run, a bound set by the
+    schedule rather than the data, so it is broadcast without measuring it
+    (measuring would force the per-run aggregate over the data early).
+    """
     small = marks.select(F.col("run_id").alias(run_col), *cols)
     return rows.join(F.broadcast(small), run_col, "left")
 

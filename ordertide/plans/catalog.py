@@ -40,6 +40,8 @@ JOBS = {
     "revenue_reconciliation": gold.revenue_reconciliation,
     "corrected_daily_revenue": gold.corrected_daily_revenue,
     "late_order_capture": gold.late_order_capture,
+    "unpaid_orders_by_store_window": gold.unpaid_orders_by_store_window,
+    "unpaid_stream_vs_batch": gold.unpaid_stream_vs_batch,
     "backfill_store_revenue": gold.backfill_store_revenue,
     "gold_enriched_order_lines": gold.gold_enriched_order_lines,
     "gold_enriched_fresh": gold.gold_enriched_fresh,

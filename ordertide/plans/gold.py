@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.operators.broadcast import small
 from ordertide.functions.time import millis_between, seconds_between
 from ordertide.operators.lines import explode_lines, has_lines, lines_revenue, lines_units
 from ordertide.operators.runs import first_run_reaching
@@ -163,8 +164,8 @@ def backfill_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- dimensions -------------------------------------------------------------
 
 def _enrich(lines: DataFrame, stores: DataFrame, items: DataFrame, store_cond=None) -> DataFrame:
-    stores = F.broadcast(stores.select(F.col("store_id").alias("_sid"), "city", "region", "added_at"))
-    items = F.broadcast(items.select(F.col("item_id").alias("_iid"), "item_name", "category"))
+    stores = small(stores.select(F.col("store_id").alias("_sid"), "city", "region", "added_at"))
+    items = small(items.select(F.col("item_id").alias("_iid"), "item_name", "category"))
     cond = lines["store_id"] == stores["_sid"]
     if store_cond is not None:
         cond = cond & store_cond(stores)
@@ -204,7 +205,7 @@ def stale_dimension_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = common.read_orders(spark, data_dir, cols=["store_id", "items"]).select(
         "store_id", "run_started_at", F.greatest(F.coalesce(F.size("items"), F.lit(0)), F.lit(0)).cast("long").alias("n")
     )
-    hits = rows.join(F.broadcast(added.select(F.col("store_id").alias("_sid"), F.col("added_at").alias("_added"))), rows["store_id"] == F.col("_sid"))
+    hits = rows.join(small(added.select(F.col("store_id").alias("_sid"), F.col("added_at").alias("_added"))), rows["store_id"] == F.col("_sid"))
     per = hits.groupBy("_sid").agg(
         F.sum(F.when(F.col("run_started_at") < F.col("_added"), F.col("n")).otherwise(0)).alias("lines_before"),
         F.sum(F.when(F.col("run_started_at") >= F.col("_added"), F.col("n")).otherwise(0)).alias("lines_after"),
@@ -219,13 +220,8 @@ def stale_dimension_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- orders and payments ------------------------------------------------------
 
-def _join_inputs(spark: SparkSession, data_dir: str, delay_seconds: int = DELAY_SECONDS):
-    """Kept orders, kept successful payments and the per-run global watermark.
-
-    Each stream's watermark is computed from its first-read copies (copies
-    share their event time), so the deduplication shuffle feeds both the
-    watermark and the kept rows.
-    """
+def _join_frames(spark: SparkSession, data_dir: str, delay_seconds: int = DELAY_SECONDS):
+    """First-read orders flagged ``late``, first-read payments flagged ``late``, and the per-run watermark."""
     runs = common.runs(spark, data_dir)
     orders = common.read_orders(spark, data_dir, cols=["order_id", "store_id", "order_total", *common.LINEAGE_COLS]).where(
         F.col("event_time").isNotNull()
@@ -239,11 +235,21 @@ def _join_inputs(spark: SparkSession, data_dir: str, delay_seconds: int = DELAY_
         run_watermarks(first, runs, "event_time", delay_seconds),
         run_watermarks(first_pay, runs, "event_time", delay_seconds),
     )
-    kept_orders = attach(first, marks, cols=("wm_before",)).where(~is_late("event_time", "wm_before")).select(
-        "order_id", "store_id", "order_total", F.col("event_time").alias("order_time")
-    )
-    success = first_pay.where(F.col("status") == "SUCCESS")
-    kept_pays = attach(success, marks, cols=("wm_before",)).where(~is_late("event_time", "wm_before")).select(
+    o = attach(first, marks, cols=("wm_before",)).withColumn("late", is_late("event_time", "wm_before"))
+    p = attach(first_pay, marks, cols=("wm_before",)).withColumn("late", is_late("event_time", "wm_before"))
+    return o, p, marks
+
+
+def _join_inputs(spark: SparkSession, data_dir: str, delay_seconds: int = DELAY_SECONDS):
+    """Kept orders, kept successful payments and the per-run global watermark.
+
+    Each stream's watermark is computed from its first-read copies (copies
+    share their event time), so the deduplication shuffle feeds both the
+    watermark and the kept rows.
+    """
+    o, p, marks = _join_frames(spark, data_dir, delay_seconds)
+    kept_orders = o.where(~F.col("late")).select("order_id", "store_id", "order_total", F.col("event_time").alias("order_time"))
+    kept_pays = p.where(~F.col("late") & (F.col("status") == "SUCCESS")).select(
         "payment_id", F.col("order_id").alias("_pay_order_id"), F.col("event_time").alias("payment_time")
     )
     return kept_orders, kept_pays, marks
@@ -337,3 +343,42 @@ def dedup_orders_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_orders_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """First on-time row per order_id, each key forgotten once the watermark passes its time plus the delay."""
     return _dedup(spark, data_dir, bounded=True)
+
+
+def unpaid_orders_by_store_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpaid orders and their till value per outlet per 15-minute window of order time, as the stream emits them."""
+    unpaid = _unpaid_with_emission(spark, data_dir)
+    win = with_window(unpaid.select("store_id", "order_time", "order_total", "emitted_at"), "order_time", "15 minutes")
+    return win.groupBy("window_start", "window_end", "store_id").agg(
+        F.count(F.lit(1)).alias("unpaid_orders"),
+        F.sum("order_total").cast("decimal(38,2)").alias("unpaid_value"),
+        F.max("emitted_at").alias("last_emitted_at"),
+    )
+
+
+def unpaid_stream_vs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders on which the streaming unpaid job and the whole-data audit disagree, with the reason.
+
+    ``order_dropped_late``: the order arrived behind the watermark, so the
+    stream never held it.  ``bound_not_expired``: the watermark had not passed
+    its 15-minute bound by the last run.  ``payment_dropped_late``: the paying
+    record arrived behind the watermark, so the stream reports an order the
+    audit sees as paid.  ``invalid_payment_time`` and ``other`` cover the rest.
+    """
+    from ordertide.plans.payments import unpaid_orders_batch
+
+    stream = gold_unpaid_orders(spark, data_dir).select(F.col("order_id").alias("_s"))
+    batch = unpaid_orders_batch(spark, data_dir).select(F.col("order_id").alias("_b"))
+    o, _, marks = _join_frames(spark, data_dir)
+    final_a = marks.select(F.max("wm_after")).scalar()
+    orders = o.select(F.col("order_id").alias("_o"), F.col("late").alias("_late"), (F.col("event_time") + _within()).alias("_deadline"))
+    diff = stream.join(batch, stream["_s"] == batch["_b"], "full_outer").where(F.col("_s").isNull() | F.col("_b").isNull())
+    diff = diff.withColumn("order_id", F.coalesce("_s", "_b"))
+    j = diff.join(orders, diff["order_id"] == orders["_o"], "left")
+    reason = (
+        F.when(F.col("_s").isNull() & F.col("_late"), "order_dropped_late")
+        .when(F.col("_s").isNull() & (F.col("_deadline") > final_a), "bound_not_expired")
+        .when(F.col("_b").isNull(), "payment_dropped_late")
+        .otherwise("other")
+    )
+    return j.select("order_id", F.col("_s").isNotNull().alias("in_stream"), F.col("_b").isNotNull().alias("in_batch"), reason.alias("reason"))

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordertide.operators.broadcast import small
 from ordertide.functions.time import parse_event_time
 from ordertide.operators.dedup import READ_ORDER
 from ordertide.operators.lines import explode_lines, line_count
@@ -23,7 +24,7 @@ OFFSET_BLOCK = 1 << 16
 def orphan_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ids on orders with no outlet row of exactly the same text."""
     orders = common.distinct_orders(spark, data_dir, cols=["store_id", "items"], valid_time=False)
-    stores = F.broadcast(tables.outlets(spark, data_dir).select(F.col("store_id").alias("_sid")))
+    stores = small(tables.outlets(spark, data_dir).select(F.col("store_id").alias("_sid")))
     orphans = orders.join(stores, orders["store_id"] == stores["_sid"], "left_anti")
     return orphans.groupBy("store_id").agg(F.count(F.lit(1)).alias("orders"), F.sum(line_count("items")).alias("lines"))
 
@@ -32,7 +33,7 @@ def orphan_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item ids on order lines with no menu row of exactly the same text."""
     orders = common.distinct_orders(spark, data_dir, cols=["items"], valid_time=False)
     lines = explode_lines(orders, keep=["order_id"])
-    items = F.broadcast(tables.menu(spark, data_dir).select(F.col("item_id").alias("_iid")))
+    items = small(tables.menu(spark, data_dir).select(F.col("item_id").alias("_iid")))
     orphans = lines.join(items, lines["item_id"] == items["_iid"], "left_anti")
     per_order = orphans.groupBy("item_id", "order_id").agg(F.count(F.lit(1)).alias("_lines"), F.sum("qty").alias("_units"))
     return per_order.groupBy("item_id").agg(

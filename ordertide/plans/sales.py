@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordertide.operators.broadcast import small
 from ordertide.functions.money import LINE_AMOUNT
 from ordertide.functions.time import local_hour_start
 from ordertide.operators.lines import explode_lines, lines_revenue, lines_total, lines_units
@@ -38,7 +39,7 @@ def store_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(lines_units("items")), F.lit(0).cast("long")).alias("units"),
         F.count_if("paid").alias("paid_orders"),
     )
-    stores = F.broadcast(tables.outlets(spark, data_dir).select(F.col("store_id").alias("_sid"), "city", "region"))
+    stores = small(tables.outlets(spark, data_dir).select(F.col("store_id").alias("_sid"), "city", "region"))
     out = per.join(stores, per["store_id"] == stores["_sid"], "left")
     return out.select(
         "order_date", "store_id", "city", "region", "orders", "revenue", "units", "paid_orders",
@@ -62,8 +63,8 @@ def _distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue, units and orders by outlet region and menu category."""
     lines = _distinct_lines(spark, data_dir).withColumn("hour_start", local_hour_start("event_time"))
-    stores = F.broadcast(tables.outlets(spark, data_dir).select(F.col("store_id").alias("_sid"), "region"))
-    items = F.broadcast(tables.menu(spark, data_dir).select(F.col("item_id").alias("_iid"), "category"))
+    stores = small(tables.outlets(spark, data_dir).select(F.col("store_id").alias("_sid"), "region"))
+    items = small(tables.menu(spark, data_dir).select(F.col("item_id").alias("_iid"), "category"))
     enriched = lines.join(stores, lines["store_id"] == stores["_sid"], "left").join(items, lines["item_id"] == items["_iid"], "left")
     keys = ["hour_start", "region", "category"]
     per_order = enriched.groupBy(*keys, "order_id").agg(F.sum("line_amount").alias("rev"), F.sum("qty").alias("u"))
@@ -75,7 +76,7 @@ def category_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders and revenue at outlet, city, region and chain level."""
     orders = common.distinct_orders(spark, data_dir, cols=["store_id", "items"])
-    stores = F.broadcast(tables.outlets(spark, data_dir).select(F.col("store_id").alias("_sid"), "city", "region"))
+    stores = small(tables.outlets(spark, data_dir).select(F.col("store_id").alias("_sid"), "city", "region"))
     o = orders.join(stores, orders["store_id"] == stores["_sid"], "left").select(
         "order_date", "region", "city", "store_id", lines_revenue("items").alias("rev")
     )

@@ -30,6 +30,7 @@ def _held(keys: DataFrame, marks: DataFrame, operator: str) -> DataFrame:
     enter = left.groupBy(F.col("enter_seq").alias("run_seq")).agg(F.count(F.lit(1)).alias("_in"))
     leave = left.where(F.col("leave_run_seq").isNotNull()).groupBy(F.col("leave_run_seq").alias("run_seq")).agg(F.count(F.lit(1)).alias("_out"))
     upto = Window.orderBy("run_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # enter and leave have at most one row per successful run, a bound set by the schedule
     per = marks.select("run_id", "run_seq").join(F.broadcast(enter), "run_seq", "left").join(F.broadcast(leave), "run_seq", "left")
     return per.select(
         F.lit(operator).alias("operator"),

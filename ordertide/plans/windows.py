@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordertide.operators.broadcast import small
 from ordertide.operators.watermark import attach, run_watermarks
 from ordertide.operators.windows import keep_final_windows, keep_open_windows, with_window
 from ordertide.plans import common
@@ -22,6 +23,7 @@ TOTALS_DELAY_SECONDS = 5 * 60
 def _cumulative_per_run(spark: SparkSession, data_dir: str, per_run: DataFrame, value: str) -> DataFrame:
     runs = common.runs(spark, data_dir).select("run_id", "run_seq")
     upto = Window.orderBy("run_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # per_run has at most one row per successful run, a bound set by the schedule
     j = runs.join(F.broadcast(per_run), "run_id", "left")
     return j.select("run_id", F.coalesce(F.sum("_n").over(upto), F.lit(0)).cast("long").alias(value))
 
@@ -38,7 +40,7 @@ def running_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = common.read_orders(spark, data_dir, cols=["order_id"])
     first = rows.groupBy("order_id").agg(F.min("run_seq").alias("_seq"))
     runs = common.runs(spark, data_dir).select("run_id", F.col("run_seq").alias("_seq"))
-    per_run = first.groupBy("_seq").agg(F.count(F.lit(1)).alias("_n")).join(F.broadcast(runs), "_seq").select("run_id", "_n")
+    per_run = first.groupBy("_seq").agg(F.count(F.lit(1)).alias("_n")).join(small(runs), "_seq").select("run_id", "_n")
     return _cumulative_per_run(spark, data_dir, per_run, "distinct_orders")
 
 

@@ -149,3 +149,25 @@ def test_every_job_runs_on_odd_tables(spark, name):
     df = JOBS[name](spark, odd)
     df.write.format("noop").mode("overwrite").save()
     assert len(df.columns) > 0
+
+
+def test_stream_batch_disagreements_account_for_the_difference(spark):
+    diff = gold.unpaid_stream_vs_batch(spark, D)
+    stream = gold.gold_unpaid_orders(spark, D).count()
+    batch = payments.unpaid_orders_batch(spark, D).count()
+    only_stream = diff.where(F.col("in_stream")).count()
+    only_batch = diff.where(F.col("in_batch")).count()
+    assert stream - only_stream == batch - only_batch
+    assert diff.where(F.col("in_stream") & F.col("reason").isin("order_dropped_late", "bound_not_expired")).count() == 0
+
+
+def test_late_capture_is_what_the_correction_adds_back(spark):
+    late = gold.late_order_capture(spark, D)
+    corrected = gold.corrected_daily_revenue(spark, D)
+    assert late.count() == _one(corrected, F.sum("late_orders"))
+    assert late.where(F.col("event_time") > F.col("watermark")).count() == 0
+
+
+def test_unpaid_windows_total_the_unpaid_orders(spark):
+    per_window = gold.unpaid_orders_by_store_window(spark, D)
+    assert _one(per_window, F.sum("unpaid_orders")) == gold.gold_unpaid_orders(spark, D).count()
