@@ -47,24 +47,34 @@ def distinct_orders(spark: SparkSession, data_dir: str, cols=ORDER_PAYLOAD_COLS,
     """One row per order_id (copies carry the same payload), with ``event_time``.
 
     With ``valid_time`` only orders whose event time parses are kept, and
-    ``order_date`` (the business date at +05:30) is added.
+    ``order_date`` (the business date at +05:30) is added.  Payload filters
+    run before the deduplication, since every copy carries the same payload,
+    so fewer rows are shuffled.
     """
     cols = list(dict.fromkeys(["order_id", "order_ts"] + list(cols)))
-    df = tables.order_landing(spark, data_dir).select(*cols)
-    df = one_per_key(df, "order_id").withColumn("event_time", parse_event_time("order_ts"))
+    df = tables.order_landing(spark, data_dir).select(*cols).withColumn("event_time", parse_event_time("order_ts"))
     if valid_time:
-        df = df.where(F.col("event_time").isNotNull()).withColumn("order_date", local_date("event_time"))
+        df = df.where(F.col("event_time").isNotNull())
+    df = one_per_key(df, "order_id")
+    if valid_time:
+        df = df.withColumn("order_date", local_date("event_time"))
     return df
 
 
-def distinct_payments(spark: SparkSession, data_dir: str, cols=PAYMENT_PAYLOAD_COLS, valid_time: bool = True) -> DataFrame:
-    """One row per payment_id (copies carry the same payload), with ``payment_time``."""
-    cols = list(dict.fromkeys(["payment_id", "payment_ts"] + list(cols)))
+def distinct_payments(spark: SparkSession, data_dir: str, cols=PAYMENT_PAYLOAD_COLS, valid_time: bool = True, status: str | None = None) -> DataFrame:
+    """One row per payment_id (copies carry the same payload), with ``payment_time``.
+
+    ``status`` keeps only payments with exactly that status; the predicate
+    reaches the Parquet scan.
+    """
+    cols = list(dict.fromkeys(["payment_id", "payment_ts"] + list(cols) + (["status"] if status else [])))
     df = tables.payment_landing(spark, data_dir).select(*cols)
-    df = one_per_key(df, "payment_id").withColumn("payment_time", parse_event_time("payment_ts"))
+    if status is not None:
+        df = df.where(F.col("status") == status)
+    df = df.withColumn("payment_time", parse_event_time("payment_ts"))
     if valid_time:
         df = df.where(F.col("payment_time").isNotNull())
-    return df
+    return one_per_key(df, "payment_id")
 
 
 def first_read(df: DataFrame, key: str) -> DataFrame:
