@@ -24,16 +24,27 @@ def _interval(seconds: int):
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))
 
 
-def _held(keys: DataFrame, marks: DataFrame, operator: str) -> DataFrame:
-    """``keys`` has ``enter_seq`` and ``expiry``; count rows held after each run."""
+def _held(keys: DataFrame, marks: DataFrame, operators) -> DataFrame:
+    """Rows held per operator after each run.
+
+    ``keys`` has ``operator``, ``enter_seq`` and ``expiry``.  One lookup finds,
+    for every key, the run after which the watermark passes its expiry; the
+    counts of keys entering and leaving per run are then accumulated.  Every
+    (operator, run) pair gets a row, including runs where nothing moved.
+    """
     left = first_run_reaching(keys, "expiry", marks, "wm_after", prefix="leave")
-    enter = left.groupBy(F.col("enter_seq").alias("run_seq")).agg(F.count(F.lit(1)).alias("_in"))
-    leave = left.where(F.col("leave_run_seq").isNotNull()).groupBy(F.col("leave_run_seq").alias("run_seq")).agg(F.count(F.lit(1)).alias("_out"))
-    upto = Window.orderBy("run_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # enter and leave have at most one row per successful run, a bound set by the schedule
-    per = marks.select("run_id", "run_seq").join(F.broadcast(enter), "run_seq", "left").join(F.broadcast(leave), "run_seq", "left")
+    enter = left.groupBy("operator", F.col("enter_seq").alias("run_seq")).agg(F.count(F.lit(1)).alias("_in"))
+    leave = (
+        left.where(F.col("leave_run_seq").isNotNull())
+        .groupBy("operator", F.col("leave_run_seq").alias("run_seq"))
+        .agg(F.count(F.lit(1)).alias("_out"))
+    )
+    grid = marks.select("run_id", "run_seq", F.explode(F.array(*[F.lit(o) for o in operators])).alias("operator"))
+    # enter and leave have at most one row per operator and successful run, a bound set by the schedule
+    per = grid.join(F.broadcast(enter), ["operator", "run_seq"], "left").join(F.broadcast(leave), ["operator", "run_seq"], "left")
+    upto = Window.partitionBy("operator").orderBy("run_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per.select(
-        F.lit(operator).alias("operator"),
+        "operator",
         "run_id",
         (F.sum(F.coalesce("_in", F.lit(0))).over(upto) - F.sum(F.coalesce("_out", F.lit(0))).over(upto)).cast("long").alias("state_rows"),
     )
@@ -66,22 +77,26 @@ def state_size_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     line_marks = run_watermarks(first, runs, "event_time", DELAY_SECONDS)
     first = attach(first, line_marks, cols=("wm_before",)).where(~is_late())
 
-    # Deduplication within the watermark: a key is kept until the watermark passes its time plus the delay.
-    dedup_keys = first.select(F.col("run_seq").alias("enter_seq"), (F.col("event_time") + _interval(DELAY_SECONDS)).alias("expiry"))
-    dedup = _held(dedup_keys, line_marks, "dedup_orders_bounded")
-
-    # Tumbling windows per outlet: a window is held from its first row until the watermark reaches its end.
+    # Deduplication within the watermark keeps a key until the watermark passes its time plus the delay;
+    # a tumbling window per outlet is held from its first row until the watermark reaches its end.
+    dedup_keys = first.select(
+        F.lit("dedup_orders_bounded").alias("operator"),
+        F.col("run_seq").alias("enter_seq"),
+        (F.col("event_time") + _interval(DELAY_SECONDS)).alias("expiry"),
+    )
     win = first.withColumn("window_end", F.window("event_time", "1 minute").end)
-    win_keys = win.groupBy("store_id", "window_end").agg(F.min("run_seq").alias("enter_seq")).select("enter_seq", F.col("window_end").alias("expiry"))
-    windows = _held(win_keys, line_marks, "gold_store_revenue_tumbling")
+    win_keys = win.groupBy("store_id", "window_end").agg(F.min("run_seq").alias("enter_seq")).select(
+        F.lit("gold_store_revenue_tumbling").alias("operator"), "enter_seq", F.col("window_end").alias("expiry")
+    )
+    line_ops = _held(dedup_keys.unionByName(win_keys), line_marks, ["dedup_orders_bounded", "gold_store_revenue_tumbling"])
 
     # Order-payment join: orders are held until the watermark passes t + 15 min, payments until it passes their time.
     o, p, join_marks = _join_sides(spark, data_dir)
-    join_keys = o.select(F.col("run_seq").alias("enter_seq"), (F.col("event_time") + _interval(15 * 60)).alias("expiry")).unionByName(
-        p.select(F.col("run_seq").alias("enter_seq"), F.col("event_time").alias("expiry"))
-    )
-    join = _held(join_keys, join_marks, "order_payment_join")
-    return dedup.unionByName(windows).unionByName(join)
+    join_keys = o.select(
+        F.lit("order_payment_join").alias("operator"), F.col("run_seq").alias("enter_seq"), (F.col("event_time") + _interval(15 * 60)).alias("expiry")
+    ).unionByName(p.select(F.lit("order_payment_join").alias("operator"), F.col("run_seq").alias("enter_seq"), F.col("event_time").alias("expiry")))
+    join = _held(join_keys, join_marks, ["order_payment_join"])
+    return line_ops.unionByName(join)
 
 
 def join_state_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +108,17 @@ def join_state_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     released = first_run_reaching(held, "expiry", marks, "wm_after", prefix="release").where(F.col("release_run_seq").isNotNull())
     spans = released.select(
         "side",
-        (F.col("release_run_seq") - F.col("run_seq")).alias("runs_held"),
-        (F.unix_seconds("release_at") - F.unix_seconds("run_finished_at")).alias("seconds_held"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("runs").alias("metric"), (F.col("release_run_seq") - F.col("run_seq")).cast("long").alias("v")),
+                F.struct(F.lit("seconds").alias("metric"), (F.unix_seconds("release_at") - F.unix_seconds("run_finished_at")).alias("v")),
+            )
+        ).alias("m"),
+    ).select("side", "m.metric", "m.v")
+    q = nearest_rank(spans, ["side", "metric"], "v", {"p50": 0.5, "p95": 0.95, "max": 1.0}, bucket_width=64)
+    runs_q = q.where(F.col("metric") == "runs").select("side", "n", F.col("p50").alias("p50_runs"), F.col("p95").alias("p95_runs"), F.col("max").alias("max_runs"))
+    secs_q = q.where(F.col("metric") == "seconds").select(
+        F.col("side").alias("_side"), F.col("p50").alias("p50_s"), F.col("p95").alias("p95_s"), F.col("max").alias("max_s")
     )
-    q_runs = nearest_rank(spans, "side", "runs_held", {"p50_runs": 0.5, "p95_runs": 0.95, "max_runs": 1.0}, bucket_width=64)
-    q_secs = nearest_rank(spans, "side", "seconds_held", {"p50_s": 0.5, "p95_s": 0.95, "max_s": 1.0}, bucket_width=256)
-    out = q_runs.join(q_secs.withColumnRenamed("side", "_side").drop("n"), F.col("side") == F.col("_side"))
+    out = runs_q.join(secs_q, F.col("side") == F.col("_side"))
     return out.select("side", F.col("n").alias("rows_released"), "p50_runs", "p95_runs", "max_runs", "p50_s", "p95_s", "max_s")
