@@ -63,43 +63,3 @@ def interval_lookup(df: DataFrame, at_col: str, intervals: DataFrame, lo: str, h
     joined = keyed.join(buckets, cond, "left")
     return joined.select(*[keyed[c] for c in df.columns], *[F.col(f"_p_{c}").alias(c) for c in payload])
 
-
-def bounded_interval_lookup(df: DataFrame, at_col: str, intervals: DataFrame, lo: str, hi: str, payload, max_buckets: int = 100_000, min_width_seconds: int = 60) -> DataFrame:
-    """:func:`interval_lookup` for intervals derived from the data, with no eager measurement.
-
-    The bucket width is chosen inside the plan from the span the intervals
-    cover, so the bucket table has at most ``max_buckets`` rows plus one per
-    interval by construction and can always be broadcast.  A wide span only
-    makes buckets coarser: a row then meets more candidate intervals (never
-    more than there are intervals), and the range check keeps the right one.
-    """
-    payload = list(payload)
-    iv = intervals.where(F.col(hi).isNotNull())
-    stats = iv.agg(F.min(F.coalesce(F.col(lo), F.col(hi))).alias("_a"), F.max(F.col(hi)).alias("_b"))
-    grid = stats.select(
-        F.struct(
-            F.unix_micros("_a").alias("origin"),
-            F.greatest(
-                F.lit(min_width_seconds * 1_000_000).cast("long"),
-                F.ceil((F.unix_micros("_b") - F.unix_micros("_a") + F.lit(1)) / F.lit(max_buckets)).cast("long"),
-            ).alias("width"),
-        )
-    ).scalar()
-    origin, width = grid["origin"], grid["width"]
-
-    def bucket(ts):
-        return F.floor((F.unix_micros(ts) - origin) / width).cast("long")
-
-    start = F.coalesce(bucket(F.col(lo)), bucket(F.col(hi)))
-    buckets = iv.select(
-        F.explode(F.sequence(start, bucket(F.col(hi)))).alias("_bk"),
-        F.col(lo).alias("_lo"),
-        F.col(hi).alias("_hi"),
-        *[F.col(c).alias(f"_p_{c}") for c in payload],
-    )
-    at = F.col(at_col)
-    keyed = df.withColumn("_bk", F.greatest(bucket(at), F.lit(0).cast("long")))
-    small = F.broadcast(buckets)
-    cond = (keyed["_bk"] == small["_bk"]) & (at <= small["_hi"]) & (small["_lo"].isNull() | (at > small["_lo"]))
-    joined = keyed.join(small, cond, "left")
-    return joined.select(*[keyed[c] for c in df.columns], *[F.col(f"_p_{c}").alias(c) for c in payload])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.operators.asof import bounded_interval_lookup, interval_lookup
+from ordertide.operators.asof import interval_lookup
 
 
 def successful_runs(job_runs: DataFrame) -> DataFrame:
@@ -57,9 +57,9 @@ def first_run_reaching(df: DataFrame, deadline_col: str, marks: DataFrame, level
     """The first run after which ``level_col`` (a non-decreasing watermark) is at or past ``deadline``.
 
     Adds ``<prefix>_run_id``, ``<prefix>_run_seq`` and ``<prefix>_at`` (the
-    run's finish); nulls when no run gets there.  The levels come from the
-    data, so the lookup sizes its buckets inside the plan instead of
-    measuring them first.
+    run's finish); nulls when no run gets there.  The steps table has at
+    most one row per run; its bucket table is measured once before it is
+    broadcast.
     """
     order = Window.orderBy("run_seq")
     steps = (
@@ -74,4 +74,4 @@ def first_run_reaching(df: DataFrame, deadline_col: str, marks: DataFrame, level
             F.col("finished_at").alias(f"{prefix}_at"),
         )
     )
-    return bounded_interval_lookup(df, deadline_col, steps, lo="_lo", hi="_hi", payload=[f"{prefix}_run_id", f"{prefix}_run_seq", f"{prefix}_at"])
+    return interval_lookup(df, deadline_col, steps, lo="_lo", hi="_hi", payload=[f"{prefix}_run_id", f"{prefix}_run_seq", f"{prefix}_at"])
