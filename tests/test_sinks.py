@@ -82,3 +82,33 @@ def test_dimension_csv_loads_with_explicit_schema_unchanged(spark, tmp_path):
     df = load_dimension(spark, str(path), OUTLETS)
     rows = sorted(df.collect(), key=lambda r: r.store_id)
     assert rows[0].store_id == " STR-1" and rows[1].city is None and rows[1].added_at is not None
+
+
+def test_topic_landing_stream_lands_each_record_once(spark, tmp_path):
+    from ordertide.sources.schemas import TOPIC_RECORD
+    from tests.conftest import sf_dir
+
+    src = str(tmp_path / "records")
+    spark.read.parquet(os.path.join(sf_dir("0.001"), "customer_order_records.parquet")).write.parquet(src)
+    records = pipelines.read_table_stream(spark, src, TOPIC_RECORD)
+    out, ckpt = str(tmp_path / "landed"), str(tmp_path / "ckpt")
+    run_pass(pipelines.land_topics_stream(records), ckpt, out, fmt="text", partition_by=["topic"])
+    run_pass(pipelines.land_topics_stream(pipelines.read_table_stream(spark, src, TOPIC_RECORD)), ckpt, out, fmt="text", partition_by=["topic"])
+    back = spark.read.text(out)
+    want = spark.read.parquet(src).select(F.col("value").cast("string").alias("value"), "topic")
+    assert back.count() == want.count()
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_topic_stream_decodes_like_the_batch_bronze(spark, tmp_path):
+    from ordertide.plans.layers import decode_topic
+    from ordertide.sources.schemas import TOPIC_RECORD
+    from tests.conftest import sf_dir
+
+    src = str(tmp_path / "records")
+    spark.read.parquet(os.path.join(sf_dir("0.001"), "customer_order_records.parquet")).write.parquet(src)
+    out, ckpt = str(tmp_path / "bronze"), str(tmp_path / "ckpt")
+    run_pass(decode_topic(pipelines.read_table_stream(spark, src, TOPIC_RECORD)), ckpt, out)
+    streamed = spark.read.parquet(out)
+    batch = decode_topic(spark.read.parquet(src))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
