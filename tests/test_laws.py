@@ -171,3 +171,16 @@ def test_late_capture_is_what_the_correction_adds_back(spark):
 def test_unpaid_windows_total_the_unpaid_orders(spark):
     per_window = gold.unpaid_orders_by_store_window(spark, D)
     assert _one(per_window, F.sum("unpaid_orders")) == gold.gold_unpaid_orders(spark, D).count()
+
+
+def test_pivot_and_rollup_totals_agree_with_distinct_orders(spark):
+    from ordertide.plans import common
+
+    orders = common.distinct_orders(spark, D, cols=["store_id"])
+    pivot = sales.channel_pivot_by_store(spark, D)
+    assert pivot.where(F.col("total") != F.col("dine_in") + F.col("takeaway") + F.col("delivery") + F.col("drive_thru") + F.col("other")).count() == 0
+    assert _one(pivot, F.sum("total")) == orders.count()
+    chain = sales.sales_rollup(spark, D).where(F.col("level") == "all")
+    assert _one(chain, F.sum("orders")) == orders.count()
+    stores = sales.sales_rollup(spark, D).where(F.col("level") == "store")
+    assert _one(stores, F.sum("revenue")) == _one(chain, F.sum("revenue"))
