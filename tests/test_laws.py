@@ -184,3 +184,19 @@ def test_pivot_and_rollup_totals_agree_with_distinct_orders(spark):
     assert _one(chain, F.sum("orders")) == orders.count()
     stores = sales.sales_rollup(spark, D).where(F.col("level") == "store")
     assert _one(stores, F.sum("revenue")) == _one(chain, F.sum("revenue"))
+
+
+def test_latency_and_duplicate_reports_cover_every_timed_row(spark):
+    from ordertide.functions import parse_event_time
+
+    landing = tables.order_landing(spark, D).withColumn("t", parse_event_time("order_ts"))
+    timed = landing.where(F.col("t").isNotNull())
+    records = timed.select("kafka_partition", "kafka_offset").distinct().count()
+    assert _one(lateness.lateness_by_channel(spark, D), F.sum("rows")) == records
+    hops = {r.hop: r.rows for r in lateness.hop_latency(spark, D).collect()}
+    assert hops["event_to_produced"] == timed.count() and hops["produced_to_uploaded"] == landing.count()
+    from ordertide.plans import quality
+
+    impact = quality.duplicate_impact(spark, D)
+    assert _one(impact, F.sum("records")) == timed.count()
+    assert _one(impact, F.sum("distinct_orders")) == timed.select("order_id").distinct().count()
