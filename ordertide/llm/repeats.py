@@ -224,24 +224,36 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return whole.unionByName(partly).unionByName(crowded)
 
 
-def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
-    """The text without the spans, and the spans joined where they touch."""
+def within_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The part of a span that holds whole UTF-8 characters."""
+    while start < end and text[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(text) and text[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
+def cut(text: bytes, spans: list[tuple[int, int]], characters: bool = False) -> tuple[bytes, list[tuple[int, int]]]:
+    """The text without the spans, and the spans joined where they touch; ``characters``: cut only between characters."""
     merged: list[tuple[int, int]] = []
     for start, end in sorted(spans):
         if merged and start <= merged[-1][1]:
             merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
         else:
             merged.append((start, end))
+    if characters:
+        merged = [span for span in (within_characters(text, *span) for span in merged) if span[0] < span[1]]
     edges = [0, *(x for span in merged for x in span), len(text)]
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), merged
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, characters: bool = False) -> DataFrame:
     """All columns of ``docs`` but the text, with ``spans`` and ``kept``.
 
     Texts are taken as UTF-8 bytes.  A byte goes if a string of ``length`` bytes
     covers it that also starts elsewhere, in the same text or another; ``kept`` has
     the other bytes, ``spans`` the removed runs as (start, end), end exclusive.
+    With ``characters``, a character that lies in a run only in part stays whole.
 
     Null and empty texts keep nothing and lose nothing.  Repeated rows are repeats
     of each other.  An empty table gives no rows.  Columns named ``spans`` or
@@ -258,7 +270,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [cut(t, [(s["from"], s["to"]) for s in spans or ()]) for t, spans in zip(text_bytes(batch, "_text"), batch.column("_spans").to_pylist())]
+            found = [cut(t, [(s["from"], s["to"]) for s in spans or ()], characters) for t, spans in zip(text_bytes(batch, "_text"), batch.column("_spans").to_pylist())]
             new = [pa.array([f[1] for f in found], kind), pa.array([f[0] for f in found], pa.binary())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *new], names=[*others, "spans", "kept"])
 
