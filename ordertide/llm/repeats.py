@@ -24,7 +24,7 @@ BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 CODES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)  # a random number for each byte
 PLACE_BITS = np.uint64(20)
 CHUNK = 1 << 19  # bytes that are sorted at once
-MOST_KINDS = 500  # different segments with one anchor that are sorted together
+MOST_KINDS = 8000  # different segments with one anchor that are sorted together
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -92,8 +92,11 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     change = np.where(steps != 0, np.arange(n), n)
     smaller = steps[np.minimum.accumulate(change[::-1])[::-1]] > 0
     data = text.tobytes()
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda i: data[i : i + depth]), np.int64)
-    ends = np.searchsorted(text[direct], np.arange(257))
+    starts = np.flatnonzero(smaller)
+    starts = starts[np.argsort(text[starts], kind="stable")]
+    ends = np.searchsorted(text[starts], np.arange(257))
+    # One bucket at a time, so that only its suffixes are held as keys.
+    direct = [sorted(starts[a:b].tolist(), key=lambda i: data[i : i + depth]) for a, b in zip(ends, ends[1:])]
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     waiting[text[-1]].append(np.array([n - 1]))
     order = []
@@ -105,7 +108,7 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
             bucket.append(turn)
             before = turn[turn > 0] - 1
             turn = before[~smaller[before] & (text[before] == byte)]
-        bucket = np.concatenate([*bucket, direct[ends[byte] : ends[byte + 1]]])
+        bucket = np.concatenate([*bucket, np.array(direct[byte], np.int64)])
         order.append(bucket)
         before = bucket[bucket > 0] - 1
         before = before[~smaller[before] & (text[before] > byte)]
