@@ -15,7 +15,7 @@ million comparisons, and no link between different groups is missed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,20 @@ def set_id(tokens: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(tokens.tobytes()) - (1 << 63)
 
 
+def long_array(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64), pa.int64())
+
+
+def long_lists(values: list[np.ndarray]) -> pa.Array:
+    """An array of lists of longs."""
+    ends = np.cumsum([0, *map(len, values)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), long_array(np.concatenate([*values, np.zeros(0, np.uint64)])))
+
+
+def text_id(text: bytes) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
 def index_keys(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The keys of a set; any two different sets that are similar enough have one in common.
 
@@ -83,22 +97,6 @@ def index_keys(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _per_batch(docs: DataFrame, schema: str, rows: Callable[[WordHashes, pa.RecordBatch], list[pa.Array]]) -> DataFrame:
-    """Arrow columns from each batch of (_id, _text)."""
-    names = [c.split()[0] for c in schema.split(", ")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(rows(hashes, batch), names=names)
-
-    return docs.mapInArrow(run, schema)
-
-
-def long_array(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64), pa.int64())
-
-
 def frequent_tokens(docs: DataFrame) -> np.ndarray:
     """Marks the cells of tokens that ``OFTEN`` different texts or more have.
 
@@ -146,47 +144,67 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+    """The pairs (a, b) whose sets are similar enough.
+
+    Both sizes and profiles bound what two sets can have in common, so the whole
+    sets of most other pairs needn't be moved.
+    """
+    brief = lambda x: sets.select(F.col("set").alias(x), F.col("n").alias(f"_n{x}"), F.col("profile").alias(f"_p{x}"))
     side = lambda x: sets.select(F.col("set").alias(x), F.col("tokens").alias(f"_{x}"))
-    size = sets.select("set", F.col("n"))
-    pairs = pairs.join(size.toDF("a", "_na"), "a").join(size.toDF("b", "_nb"), "b")
-    fits = 100 * F.least("_na", "_nb") >= SHARE * F.greatest("_na", "_nb")
+    similar = lambda common, n: 100 * common >= SHARE * (n - common)
+    most = F.aggregate(F.zip_with("_pa", "_pb", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    likely = saved(pairs.join(brief("a"), "a").join(brief("b"), "b").filter(similar(most, F.col("_na") + F.col("_nb"))).select("a", "b"), "likely-pairs")
     common = F.size(F.array_intersect("_a", "_b"))
-    both = pairs.filter(fits).select("a", "b").join(side("a"), "a").join(side("b"), "b")
-    return both.filter(100 * common >= SHARE * (F.size("_a") + F.size("_b") - common)).select("a", "b")
+    return likely.join(side("a"), "a").join(side("b"), "b").filter(similar(common, F.size("_a") + F.size("_b"))).select("a", "b")
 
 
-def linked_sets(docs: DataFrame) -> DataFrame:
-    """(id, label) of all sets of shingles that are linked with a different one; takes (_text)."""
-    spark = docs.sparkSession
-    frequent = spark.sparkContext.broadcast(frequent_tokens(docs))
+def indexed(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """For each row of (_id, _text): its id, number of shingles, set, text's hash and keys."""
+    marks = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def keys_of(hashes: WordHashes, batch: pa.RecordBatch) -> list[pa.Array]:
-        sets = [s for t in text_bytes(batch, "_text") if len(s := hashes.shingles(t))]
-        keys = [index_keys(s, frequent.value) for s in sets]
-        ids = np.repeat(np.array([set_id(s) for s in sets], np.int64), [len(k) for k in keys])
-        return [long_array(np.concatenate([*keys, np.zeros(0, np.uint64)])), pa.array(ids, pa.int64())]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            texts = text_bytes(batch, "_text")
+            found = [hashes.shingles(t) for t in texts]
+            columns = [[len(s) for s in found], [set_id(s) for s in found], [text_id(t) for t in texts]]
+            keys = long_lists([index_keys(s, marks.value) if len(s) else s for s in found])
+            yield pa.RecordBatch.from_arrays([batch.column("_id").cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns), keys], names=["doc_id", "n_shingles", "set", "text", "keys"])
 
-    keys = _per_batch(docs, "key long, set long", keys_of)
-    shared = keys.groupBy("key").agg(F.min("set").alias("leader"), F.max("set").alias("_last")).filter("leader < _last").drop("_last")
-    places = saved(keys.join(shared, "key").distinct(), "shared-keys")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set long, text long, keys array<long>")
 
-    # The whole sets of candidates alone; a bitmap of fixed size keeps most others out of the shuffle.
-    wanted = places.select("set").distinct()
-    cells = wanted.select(F.col("set").bitwiseAND(CELLS - 1).alias("cell")).distinct().toArrow()  # CELLS rows at most
+
+def whole_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(set, n, profile, tokens) of one text for each set in (set, text).
+
+    A bitmap of fixed size passes over most other texts before anything is moved.
+    """
+    cells = texts.select(F.col("text").bitwiseAND(CELLS - 1).alias("cell")).distinct().toArrow()  # CELLS rows at most
     marks = np.zeros(CELLS, bool)
     marks[cells["cell"].to_numpy()] = True
-    marked = spark.sparkContext.broadcast(marks)
+    marked = docs.sparkSession.sparkContext.broadcast(marks)
 
-    def sets_of(hashes: WordHashes, batch: pa.RecordBatch) -> list[pa.Array]:
-        found = {set_id(s): s for s in map(hashes.shingles, text_bytes(batch, "_text"))}
-        found = {k: s for k, s in found.items() if marked.value[k & (CELLS - 1)]}
-        ends = np.cumsum([0, *map(len, found.values())])
-        tokens = long_array(np.concatenate([*found.values(), np.zeros(0, np.uint64)]))
-        return [pa.array(list(found), pa.int64()), pa.array(np.diff(ends), pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens)]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            chosen = [t for t in text_bytes(batch, "_text") if marked.value[text_id(t) & (CELLS - 1)]]
+            found = {set_id(s): s for s in map(hashes.shingles, chosen)}
+            profiles = [np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.int32) for s in found.values()]
+            columns = [pa.array(list(found), pa.int64()), pa.array([len(s) for s in found.values()], pa.int64()), pa.array(profiles, pa.list_(pa.int32())), long_lists(list(found.values()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["set", "n", "profile", "tokens"])
 
-    sets = _per_batch(docs, "set long, n long, tokens array<long>", sets_of).join(wanted, "set", "left_semi")
-    sets = saved(sets.dropDuplicates(["set"]), "candidate-sets")
+    found = docs.mapInArrow(run, "set long, n long, profile array<int>, tokens array<long>")
+    return found.join(texts.select("set"), "set", "left_semi").dropDuplicates(["set"])
+
+
+def linked_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """(id, label) of all sets of shingles that are linked with a different one; ``rows``: those of ``indexed``."""
+    keys = rows.select(F.explode("keys").alias("key"), "set")
+    shared = keys.groupBy("key").agg(F.min("set").alias("leader"), F.max("set").alias("_last")).filter("leader < _last").drop("_last")
+    places = saved(keys.join(shared, "key").distinct(), "shared-keys")
+    wanted = places.select("set").distinct()
+    texts = saved(rows.select("set", "text").join(wanted, "set").groupBy("set").agg(F.min("text").alias("text")), "candidate-texts")
+    sets = saved(whole_sets(docs, texts), "candidate-sets")
 
     led = places.filter("set != leader").groupBy(F.col("set").alias("a")).agg(F.min("leader").alias("b"))
     first = components(verified(led, sets))
@@ -222,12 +240,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     source = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
 
-    def sizes(hashes: WordHashes, batch: pa.RecordBatch) -> list[pa.Array]:
-        found = [hashes.shingles(t) for t in text_bytes(batch, "_text")]
-        return [batch.column("_id").cast(pa.int64()), pa.array([len(s) for s in found], pa.int64()), pa.array([set_id(s) for s in found], pa.int64())]
-
-    rows = saved(_per_batch(source, "doc_id long, n_shingles long, set long", sizes), "document-sets")
-    labels = linked_sets(source.select("_text"))
+    rows = saved(indexed(source, frequent_tokens(source)), "document-keys")
+    labels = linked_sets(source, rows)
     rows = saved(rows.join(labels, F.col("set") == F.col("id"), "left").select("doc_id", "n_shingles", F.coalesce("label", "set").alias("label")), "document-labels")
     least = rows.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     own: Column = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))

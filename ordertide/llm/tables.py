@@ -34,6 +34,8 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared folder and return the written table."""
     path = f"{shared_folder(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    # Spark drops the shuffle files of a finished step once its plan is collected as garbage.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
