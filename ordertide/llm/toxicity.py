@@ -109,7 +109,7 @@ def train(texts: list[bytes], labels: list[int], size: int = 8, epochs: int = 20
     for _ in range(epochs):
         rng.shuffle(order)
         scores = np.add.reduceat(model.bucket_scores()[flat], starts[:-1]) / np.diff(starts) if len(flat) else flat
-        for batch in np.array_split(order, max(1, len(order) // 250)):
+        for batch in np.array_split(order, max(8, len(order) // 250)):
             if not len(batch):
                 continue
             bags = []
