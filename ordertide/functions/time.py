@@ -39,7 +39,7 @@ def event_time_reason(text) -> Column:
     """Why an event-time text is unusable: 'missing', 'invalid', or null if it parses."""
     c = _col(text)
     return (
-        F.when(c.isNull() | (F.trim(c) == ""), F.lit("missing"))
+        F.when(c.isNull() | c.rlike(r"^\s*$"), F.lit("missing"))
         .when(parse_event_time(c).isNull(), F.lit("invalid"))
     )
 

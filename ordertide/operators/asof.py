@@ -16,23 +16,16 @@ from pyspark.sql import functions as F
 BUCKET_SECONDS = 60
 MAX_BROADCAST_BUCKETS = 2_000_000
 
-# (first bucket, row count) of bucket tables already measured, by the plan's
-# semantic hash, so the size check runs once per distinct schedule rather than
-# once per lookup.
-_MEASURED: dict = {}
-
 
 def _measure(buckets: DataFrame):
     """First bucket and row count of a bucket table, in one small job.
 
     The first bucket becomes a literal in the row-side plan; a literal keeps
-    two uses of the same input identical, so Spark can reuse their shuffles.
+    two uses of the same input identical, so Spark can reuse their shuffles.  It
+    is measured for every lookup, since the tables may have been rewritten.
     """
-    key = buckets.semanticHash()
-    if key not in _MEASURED:
-        row = buckets.agg(F.min("_bk").alias("lo"), F.count(F.lit(1)).alias("n")).first()
-        _MEASURED[key] = (row["lo"], row["n"])
-    return _MEASURED[key]
+    row = buckets.agg(F.min("_bk").alias("lo"), F.count(F.lit(1)).alias("n")).first()
+    return row["lo"], row["n"]
 
 
 def _bucket(ts, width: int) -> F.Column:

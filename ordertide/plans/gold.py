@@ -236,7 +236,9 @@ def _join_frames(spark: SparkSession, data_dir: str, delay_seconds: int = DELAY_
         run_watermarks(first_pay, runs, "event_time", delay_seconds),
     )
     o = attach(first, marks, cols=("wm_before",)).withColumn("late", is_late("event_time", "wm_before"))
-    p = attach(first_pay, marks, cols=("wm_before",)).withColumn("late", is_late("event_time", "wm_before"))
+    # A copy without its status mustn't hide a successful one, so these are chosen among successful copies.
+    paid = common.first_read(pays.where(F.col("status") == "SUCCESS").select("payment_id", "order_id", "status", "event_time", "run_id", "uploaded_at", *common.LINEAGE_COLS), "payment_id")
+    p = attach(paid, marks, cols=("wm_before",)).withColumn("late", is_late("event_time", "wm_before"))
     return o, p, marks
 
 

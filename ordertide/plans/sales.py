@@ -144,7 +144,7 @@ def burst_peak_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = peak(None).select("store_id", F.col("_best.window_start").alias("tumbling_start"), F.col("_best.revenue").alias("tumbling_peak"))
     s = peak("30 seconds").select(F.col("store_id").alias("_sid"), F.col("_best.window_start").alias("sliding_start"), F.col("_best.revenue").alias("sliding_peak"))
-    out = t.join(s, t["store_id"] == s["_sid"])
+    out = t.join(s, t["store_id"].eqNullSafe(s["_sid"]))
     return out.select(
         "store_id", "tumbling_start", "tumbling_peak", "sliding_start", "sliding_peak",
         (F.col("sliding_peak") - F.col("tumbling_peak")).cast(LINE_AMOUNT).alias("gain"),

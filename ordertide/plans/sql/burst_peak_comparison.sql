@@ -19,4 +19,4 @@ WITH o AS (
 )
 SELECT tp.store_id, tp.ws AS tumbling_start, CAST(tp.peak AS DECIMAL(38,2)) AS tumbling_peak, sp.ws AS sliding_start,
        CAST(sp.peak AS DECIMAL(38,2)) AS sliding_peak, CAST(sp.peak - tp.peak AS DECIMAL(38,2)) AS gain
-FROM tp JOIN sp ON sp.store_id = tp.store_id
+FROM tp JOIN sp ON sp.store_id IS NOT DISTINCT FROM tp.store_id
