@@ -34,18 +34,38 @@ def _exists(spark, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def batch_folder(table_path: str, batch: DataFrame, batch_id: int) -> str:
+    """Where a ``foreachBatch`` body writes its output.
+
+    Batch numbers start anew with each checkpoint, so the folder also carries the
+    id that Spark keeps in the checkpoint of the stream.  A retried batch finds its
+    own folder again and no other stream's.
+    """
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not stream:
+        raise RuntimeError("batch_folder is for batches of a running stream")
+    return f"{table_path}/stream={stream}/batch_id={batch_id}"
+
+
 def land_once_batch(table_path: str, keys=("topic", "kafka_partition", "kafka_offset")):
     """A ``foreachBatch`` body that appends only records not landed before.
 
-    Each micro-batch writes into its own ``batch_id=<n>`` folder with overwrite,
-    so a retried batch replaces its own output instead of adding to it.
+    Several streams may land in one table, one after the other: a batch is
+    compared with everything landed but its own earlier attempt.  The last of
+    ``keys`` is an offset; only landed records within the batch's range of
+    offsets are read.
     """
+    offset = list(keys)[-1]
+
     def body(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        folder = batch_folder(table_path, batch, batch_id)
         landed = None
         if _exists(spark, table_path):
-            landed = spark.read.parquet(table_path).where(F.col("batch_id") != batch_id)
-        out = new_records(batch, landed, keys)
-        out.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+            low, high = batch.agg(F.min(offset), F.max(offset)).first()
+            landed = spark.read.schema(batch.select(*keys).schema).option("recursiveFileLookup", "true").parquet(table_path)
+            own = F.contains(F.col("_metadata.file_path"), F.lit(folder.removeprefix(table_path) + "/"))
+            landed = landed.where(F.col(offset).between(low, high) & ~own)
+        new_records(batch, landed, keys).write.mode("overwrite").parquet(folder)
 
     return body

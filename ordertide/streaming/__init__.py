@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: incremental ingest, watermarked windows,
+"""Structured Streaming jobs: incremental ingest, cutoffed windows,
 deduplication, the order-payment join, failure alerts and topic landing.
 
 Each scheduled run calls :func:`ordertide.streaming.runner.run_pass`, which

@@ -46,9 +46,10 @@ def repeated_failures(failed: DataFrame, n: int = 3, within: str = "10 minutes",
 
     ``failed`` has ``order_id``, ``payment_id`` and ``event_time`` of failed
     attempts.  Failure times are kept per order in state, evaluated in event
-    time order, counted once per payment id, and the state is dropped when the
-    watermark passes the newest failure plus the span.  Spark drops input rows
-    that arrive behind the watermark before they reach the state function, so
+    time order and counted once per payment id.  They are dropped when the
+    cutoff passes the newest failure plus the span; of an order that has had
+    its alert only that fact is kept, so a later burst doesn't alert again.  Spark drops input rows
+    that arrive behind the cutoff before they reach the state function, so
     ``delay`` is the lateness the detector tolerates.
     """
     span_us = int(pd.Timedelta(within).total_seconds() * 1_000_000)
@@ -60,6 +61,8 @@ def repeated_failures(failed: DataFrame, n: int = 3, within: str = "10 minutes",
         times, ids, alerted = ([], [], False)
         if state.exists:
             times, ids, alerted = list(state.get[0]), list(state.get[1]), bool(state.get[2])
+        if alerted:
+            return
         seen = set(ids)
         for b in batches:
             for pid, ts in zip(b["payment_id"], b["event_time"]):
@@ -68,17 +71,14 @@ def repeated_failures(failed: DataFrame, n: int = 3, within: str = "10 minutes",
                 seen.add(pid)
                 ids.append(pid)
                 times.append(int(pd.Timestamp(ts).value // 1000))
-        out = []
-        if not alerted:
-            hit = _first_alert(times, n, span_us)
-            if hit is not None:
-                alerted = True
-                out.append((key[0], pd.Timestamp(hit[0] * 1000), int(hit[1])))
-        state.update((times, ids, alerted))
+        hit = _first_alert(times, n, span_us)
+        if hit is not None:
+            state.update(([], [], True))  # without a timeout, so it stays
+            yield pd.DataFrame([(key[0], pd.Timestamp(hit[0] * 1000), int(hit[1]))], columns=["order_id", "alert_time", "failures_in_span"])
+            return
+        state.update((times, ids, False))
         expiry_ms = max(times) // 1000 + span_us // 1000
         state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out, columns=["order_id", "alert_time", "failures_in_span"])
 
     return (
         failed.withWatermark("event_time", delay)

@@ -131,7 +131,10 @@ def test_repeated_failure_stream_alerts_once(spark, tmp_path):
         [("A", "a2", base + dt.timedelta(minutes=4)), ("B", "b1", base)],
         [("A", "a1", base + dt.timedelta(minutes=1)), ("A", "a2", base + dt.timedelta(minutes=4)), ("B", "b2", base + dt.timedelta(minutes=6))],
         [("A", "a3", base + dt.timedelta(minutes=9)), ("B", "b3", base + dt.timedelta(minutes=11))],
-        [("Z", "z1", base + dt.timedelta(minutes=40))],
+        [("Z", "z1", base + dt.timedelta(minutes=60))],
+        [("Z", "z2", base + dt.timedelta(minutes=61))],
+        # A's state has passed its time by now; a second burst is no second alert
+        [("A", f"a{i}", base + dt.timedelta(minutes=60 + i)) for i in range(4, 8)],
     ]
     landing, out, ckpt = (str(tmp_path / x) for x in ("land", "out", "ckpt"))
     os.makedirs(landing)
@@ -165,7 +168,7 @@ def test_late_capture_is_what_the_correction_adds_back(spark):
     late = gold.late_order_capture(spark, D)
     corrected = gold.corrected_daily_revenue(spark, D)
     assert late.count() == _one(corrected, F.sum("late_orders"))
-    assert late.where(F.col("event_time") > F.col("watermark")).count() == 0
+    assert late.where(F.col("event_time") > F.col("cutoff")).count() == 0
 
 
 def test_unpaid_windows_total_the_unpaid_orders(spark):

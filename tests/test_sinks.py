@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordertide.plans import gold, layers
 from ordertide.sources.dimensions import load_dimension, overwrite_dates
 from ordertide.sources.landing import land_once_batch, write_batch
-from ordertide.sources.schemas import ORDER_LANDING, OUTLETS
+from ordertide.sources.schemas import ORDER_LANDING, OUTLETS, PAYMENT_LANDING
 from ordertide.streaming import pipelines
 from ordertide.streaming.runner import run_pass
 from tests import fixtures
@@ -42,18 +42,59 @@ def test_each_micro_batch_takes_at_most_the_file_limit(spark, tmp_path):
     assert sizes == [3, 3, 1]
 
 
-def test_fresh_enrichment_sees_dimension_rows_added_between_batches(spark, tmp_path):
+def test_streams_that_share_a_landing_table_keep_each_others_records(spark, tmp_path):
+    data = fixtures.write_tables(spark, str(tmp_path / "tables"))
+    table = str(tmp_path / "landed")
+    sources = {}
+    for name, schema in (("order_landing", ORDER_LANDING), ("payment_landing", PAYMENT_LANDING)):
+        sources[name] = (str(tmp_path / name), schema)
+        write_batch(spark.read.parquet(os.path.join(data, f"{name}.parquet")), sources[name][0])
+
+    def land_twice(batch, batch_id):  # the second call stands for the retry of a failed batch
+        for _ in range(2):
+            land_once_batch(table)(batch, batch_id)
+
+    for replay in ("first", "fresh"):
+        for name, (path, schema) in sources.items():
+            run_pass(pipelines.read_landing(spark, path, schema), str(tmp_path / f"{replay}-{name}"), foreach_batch=land_twice)
+    keys = ["topic", "kafka_partition", "kafka_offset"]
+    landed = spark.read.option("recursiveFileLookup", "true").schema("topic string, kafka_partition int, kafka_offset long").parquet(table)
+    assert sorted(landed.collect()) == sorted(layers.land_once(spark, data).select(*keys).collect())
+
+
+def test_progress_covers_more_batches_than_spark_remembers(spark, tmp_path):
+    land = str(tmp_path / "land")
+    for _ in range(12):
+        spark.range(1).coalesce(1).write.mode("append").json(land)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "8")
+    try:
+        prog = run_pass(pipelines.read_landing(spark, land, spark.range(1).schema, 1), str(tmp_path / "ckpt"), str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert prog.agg(F.sum("input_rows")).first()[0] == 12
+
+
+def test_streamed_enrichment_resumes_and_sees_fresh_dimensions(spark, tmp_path):
+    lines_path, stores_path, fresh, once = (str(tmp_path / x) for x in ("lines", "stores", "fresh", "once"))
     data = fixtures.write_tables(spark, str(tmp_path / "tables"))
     lines = layers.silver_order_lines(spark, data).where(F.col("store_id") == "S1")
-    stores_path = str(tmp_path / "stores")
+    menu = lambda: spark.read.parquet(os.path.join(data, "menu.parquet"))
+    stores = lambda: spark.read.schema(OUTLETS).parquet(stores_path)
     spark.createDataFrame([("S9", "Agra", "NORTH", None)], OUTLETS).write.parquet(stores_path)
-    outputs = []
-    enrich = pipelines.enrich_fresh_batch(lambda: spark.read.schema(OUTLETS).parquet(stores_path), lambda: spark.read.parquet(os.path.join(data, "menu.parquet")))
-    enrich(lines, outputs.append)
-    spark.createDataFrame([("S1", "Pune", "WEST", None)], OUTLETS).write.mode("append").parquet(stores_path)
-    enrich(lines, outputs.append)
-    assert outputs[0].where(F.col("city").isNotNull()).count() == 0
-    assert outputs[1].where(F.col("city") == "Pune").count() == lines.count()
+    loaded_once = spark.createDataFrame(stores().collect(), OUTLETS)
+    for new_store in (None, ("S1", "Pune", "WEST", None)):
+        if new_store:
+            spark.createDataFrame([new_store], OUTLETS).write.mode("append").parquet(stores_path)
+        lines.write.mode("append").parquet(lines_path)
+        stream = lambda: pipelines.read_table_stream(spark, lines_path, lines.schema)
+        run_pass(stream(), fresh + "-ckpt", foreach_batch=pipelines.enrich_fresh_batch(stores, menu, fresh))
+        run_pass(pipelines.enriched_lines(stream(), loaded_once, menu()), once + "-ckpt", once)
+    n = lines.count()
+    out = spark.read.parquet(fresh)
+    assert out.count() == 2 * n and out.where("city = 'Pune'").count() == n and out.where("city IS NULL").count() == n
+    out = spark.read.parquet(once)
+    assert out.count() == 2 * n and out.where("city IS NOT NULL").count() == 0
+    assert out.where("item_name IS NOT NULL").count() == 2 * lines.join(menu(), "item_id").count()
 
 
 def test_corrected_revenue_rerun_rewrites_only_its_dates(spark, tmp_path):
