@@ -7,19 +7,28 @@ from pyspark.sql import functions as F
 
 from ordertide.sources.schemas import CUSTOMER_ORDER_PAYLOAD
 
-# A value must be one JSON object and nothing else; truncated or trailing text
-# is rejected as a whole, so every field of it becomes null.
-_WHOLE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
+# The JSON types, as Spark names them, that a field of each column type may have.
+_JSON_TYPES = {"string": "^STRING$", "double": r"^(BIGINT|DOUBLE|DECIMAL.*)$", "bigint": "^BIGINT$"}
 
 
 def decode_customer_order(value="value") -> Column:
     """UTF-8 JSON bytes to struct<order_id, customer, amount, order_ts>.
 
-    Fields that are missing or of the wrong JSON type come out null; a value
-    that is not a single complete object gives a struct of nulls.
+    Fields that are missing or of another JSON type come out null: the number 12
+    is no order id and the text "12" no amount.  A value that is not a single
+    complete object gives a struct of nulls.
     """
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    parsed = F.from_json(text, CUSTOMER_ORDER_PAYLOAD, {"mode": "PERMISSIVE"})
-    empty = F.from_json(F.lit("{}"), CUSTOMER_ORDER_PAYLOAD)
-    return F.when(text.rlike(_WHOLE_OBJECT), parsed).otherwise(empty)
+    # Spark's parser stops after the first value.  Within a list that ends in a
+    # mark, anything between that value and the mark shows.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
+    item = lambda path: F.try_variant_get(listed, path, "variant")
+    whole = text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.try_variant_get(listed, "$[1]", "string") == "end") & item("$[2]").isNull()
+
+    def field(name: str, kind: str) -> Column:
+        path = f"$[0].{name}"
+        fits = F.schema_of_variant(item(path)).rlike(_JSON_TYPES[kind])
+        return F.when(whole & fits, F.try_variant_get(listed, path, kind)).alias(name)
+
+    return F.struct(*[field(f.name, f.dataType.simpleString()) for f in CUSTOMER_ORDER_PAYLOAD.fields])

@@ -1,2 +1,2 @@
-"""Reusable DataFrame operators: run assignment, run-indexed watermarks,
+"""Reusable DataFrame operators: run assignment, run-indexed cutoffs,
 deduplication, order lines, event-time windows, quantiles and top-n."""

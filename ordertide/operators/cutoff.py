@@ -1,6 +1,6 @@
-"""Run-indexed watermarks: the batch form of a streaming watermark.
+"""Run-indexed cutoffs: the batch form of a streaming cutoff.
 
-In a micro-batch stream with one batch per scheduled run, the watermark in
+In a micro-batch stream with one batch per scheduled run, the cutoff in
 force while run ``k`` executes is the latest event time read in runs before
 ``k`` minus the allowed delay; it never moves back.  After run ``k`` it is the
 latest event time read up to and including ``k`` minus the delay.
@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def run_watermarks(rows: DataFrame, runs: DataFrame, time_col: str, delay_seconds: int, run_col: str = "run_id") -> DataFrame:
+def run_cutoffs(rows: DataFrame, runs: DataFrame, time_col: str, delay_seconds: int, run_col: str = "run_id") -> DataFrame:
     """Per successful run: ``run_max``, ``wm_before``, ``wm_after`` and ``final_wm``.
 
-    ``rows`` are the rows that feed the watermark (tagged with ``run_col``);
+    ``rows`` are the rows that feed the cutoff (tagged with ``run_col``);
     ``runs`` comes from :func:`ordertide.operators.runs.successful_runs`.
-    ``final_wm`` is the watermark after the last run.
+    ``final_wm`` is the cutoff after the last run.
     """
     per_run = (
         rows.where(F.col(time_col).isNotNull() & F.col(run_col).isNotNull())
@@ -52,9 +52,9 @@ def run_watermarks(rows: DataFrame, runs: DataFrame, time_col: str, delay_second
 
 
 def combine_min(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Global watermark of two inputs under the min policy, per run.
+    """Global cutoff of two inputs under the min policy, per run.
 
-    An input that has seen no data yet holds the global watermark back, so the
+    An input that has seen no data yet holds the global cutoff back, so the
     result is null until both inputs have one.
     """
     def smaller(a: Column, b: Column) -> Column:
@@ -75,7 +75,7 @@ def combine_min(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def attach(rows: DataFrame, marks: DataFrame, cols=("wm_before", "final_wm"), run_col: str = "run_id") -> DataFrame:
-    """Broadcast the per-run watermark table back onto the rows.
+    """Broadcast the per-run cutoff table back onto the rows.
 
     The table has exactly one row per successful run, a bound set by the
     schedule rather than the data, so it is broadcast without measuring it
@@ -86,5 +86,5 @@ def attach(rows: DataFrame, marks: DataFrame, cols=("wm_before", "final_wm"), ru
 
 
 def is_late(time_col: str = "event_time", wm_col: str = "wm_before") -> Column:
-    """A row is late when its event time is at or before the watermark in force."""
+    """A row is late when its event time is at or before the cutoff in force."""
     return F.coalesce(F.col(time_col) <= F.col(wm_col), F.lit(False))

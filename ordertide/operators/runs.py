@@ -20,13 +20,15 @@ def successful_runs(job_runs: DataFrame) -> DataFrame:
     """SUCCEEDED runs in schedule order, with ``run_seq`` counting from 1.
 
     The job history is a small table with one row per scheduled run, so
-    ordering it in a single window is cheap.
+    ordering it in a single window is cheap.  A run whose start wasn't recorded
+    keeps its place in the schedule, but no file can be assigned to it.
     """
-    ok = job_runs.where(F.col("status") == "SUCCEEDED").select("run_id", "started_at", "finished_at")
-    order = Window.orderBy("started_at", "run_id")
+    ok = job_runs.where(F.col("status") == "SUCCEEDED").select("run_id", "scheduled_at", "started_at", "finished_at")
+    order = Window.orderBy(F.coalesce("started_at", "scheduled_at"), "run_id")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     return ok.withColumn("run_seq", F.row_number().over(order)).withColumn(
-        "prev_started_at", F.lag("started_at").over(order)
-    )
+        "prev_started_at", F.max("started_at").over(earlier)
+    ).drop("scheduled_at")
 
 
 def assign_runs(df: DataFrame, at_col: str, runs: DataFrame, prefix: str = "run") -> DataFrame:
@@ -54,12 +56,11 @@ def assign_runs(df: DataFrame, at_col: str, runs: DataFrame, prefix: str = "run"
 
 
 def first_run_reaching(df: DataFrame, deadline_col: str, marks: DataFrame, level_col: str = "wm_after", prefix: str = "emitted") -> DataFrame:
-    """The first run after which ``level_col`` (a non-decreasing watermark) is at or past ``deadline``.
+    """The first run after which ``level_col`` (a non-decreasing cutoff) is at or past ``deadline``.
 
     Adds ``<prefix>_run_id``, ``<prefix>_run_seq`` and ``<prefix>_at`` (the
     run's finish); nulls when no run gets there.  The steps table has at
-    most one row per run; its bucket table is measured once before it is
-    broadcast.
+    most one row per run, so it is known to be small.
     """
     order = Window.orderBy("run_seq")
     steps = (
@@ -74,4 +75,4 @@ def first_run_reaching(df: DataFrame, deadline_col: str, marks: DataFrame, level
             F.col("finished_at").alias(f"{prefix}_at"),
         )
     )
-    return interval_lookup(df, deadline_col, steps, lo="_lo", hi="_hi", payload=[f"{prefix}_run_id", f"{prefix}_run_seq", f"{prefix}_at"])
+    return interval_lookup(df, deadline_col, steps, lo="_lo", hi="_hi", payload=[f"{prefix}_run_id", f"{prefix}_run_seq", f"{prefix}_at"], few=True)

@@ -27,13 +27,13 @@ def with_window(df: DataFrame, time_col: str, length: str, slide: str | None = N
 def keep_open_windows(df: DataFrame, wm_col: str = "wm_before") -> DataFrame:
     """Drop a row from those of its windows that had closed when it arrived.
 
-    A window is closed once the watermark in force has reached its end; a row
-    behind the watermark still counts in windows that are open.
+    A window is closed once the cutoff in force has reached its end; a row
+    behind the cutoff still counts in windows that are open.
     """
     wm = F.col(wm_col)
     return df.where(wm.isNull() | (F.col("window_end") > wm))
 
 
 def keep_final_windows(df: DataFrame, final_col: str = "final_wm") -> DataFrame:
-    """Keep windows that append mode has emitted: end at or before the final watermark."""
+    """Keep windows that append mode has emitted: end at or before the final cutoff."""
     return df.where(F.col("window_end") <= F.col(final_col))

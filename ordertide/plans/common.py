@@ -43,16 +43,17 @@ def read_payments(spark: SparkSession, data_dir: str, cols=None) -> DataFrame:
     return df.where(F.col("run_id").isNotNull())
 
 
-def distinct_orders(spark: SparkSession, data_dir: str, cols=ORDER_PAYLOAD_COLS, valid_time: bool = True) -> DataFrame:
+def distinct_orders(spark: SparkSession, data_dir: str, cols=ORDER_PAYLOAD_COLS, valid_time: bool = True, totals: dict | None = None) -> DataFrame:
     """One row per order_id (copies carry the same payload), with ``event_time``.
 
     With ``valid_time`` only orders whose event time parses are kept, and
     ``order_date`` (the business date at +05:30) is added.  Payload filters
     run before the deduplication, since every copy carries the same payload,
-    so fewer rows are shuffled.
+    so fewer rows are shuffled.  ``totals`` (name -> expression) are computed on
+    every copy too: a total is one number to shuffle, an array of lines is many.
     """
     cols = list(dict.fromkeys(["order_id", "order_ts"] + list(cols)))
-    df = tables.order_landing(spark, data_dir).select(*cols).withColumn("event_time", parse_event_time("order_ts"))
+    df = tables.order_landing(spark, data_dir).select(*cols, *[c.alias(name) for name, c in (totals or {}).items()]).withColumn("event_time", parse_event_time("order_ts"))
     if valid_time:
         df = df.where(F.col("event_time").isNotNull())
     df = one_per_key(df, "order_id")

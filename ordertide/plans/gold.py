@@ -1,10 +1,10 @@
 """Gold tables with streaming semantics, evaluated run by run over whole tables.
 
-The streaming jobs read new files every scheduled run, keep a watermark two
+The streaming jobs read new files every scheduled run, keep a cutoff two
 minutes behind the latest event time, drop rows that are late when they
-arrive, and emit each window or unmatched order once the watermark has passed
+arrive, and emit each window or unmatched order once the cutoff has passed
 it.  The functions here reproduce that outcome exactly: every row is tagged
-with its run, the watermark in force at each run comes from per-run maxima,
+with its run, the cutoff in force at each run comes from per-run maxima,
 and late and final are plain predicates.  Nothing is collected; the per-run
 table is bounded by the schedule and broadcast.
 """
@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators.broadcast import small
-from ordertide.functions.time import millis_between, seconds_between
+from ordertide.functions.time import millis_between, parse_event_time, seconds_between
+from ordertide.operators.dedup import READ_ORDER, first_copy
 from ordertide.operators.lines import explode_lines, has_lines, lines_revenue, lines_units
 from ordertide.operators.runs import first_run_reaching
-from ordertide.operators.watermark import attach, combine_min, is_late, run_watermarks
+from ordertide.operators.cutoff import attach, combine_min, is_late, run_cutoffs
 from ordertide.operators.windows import keep_final_windows, with_window
 from ordertide.plans import common
 from ordertide.sources import tables
@@ -34,26 +35,28 @@ def _within():
 def counted_orders(spark: SparkSession, data_dir: str, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """First-read copy of every order with lines and a valid time, flagged ``late``.
 
-    The watermark follows the line stream: the latest event time among lines
+    The cutoff follows the line stream: the latest event time among lines
     read before a run, minus the delay.  An order is late when its first-read
-    copy is at or behind the watermark of the run that read it.
+    copy is at or behind the cutoff of the run that read it.
 
     Copies of an order carry its event time, and a copy is never read before
     the first one, so the running maximum over first-read copies equals the
-    running maximum over all rows: the watermark is computed from the
+    running maximum over all rows: the cutoff is computed from the
     deduplicated orders, and both branches share one shuffle of the landing
     table.
     """
     rows = common.read_orders(spark, data_dir, cols=["order_id", "store_id", "items", *common.LINEAGE_COLS])
     rows = rows.where(F.col("event_time").isNotNull() & has_lines("items"))
     first = common.first_read(
-        rows.select("order_id", "store_id", "items", "event_time", "run_id", "uploaded_at", *common.LINEAGE_COLS), "order_id"
+        rows.select(
+            "order_id", "store_id", lines_revenue("items").alias("revenue"), lines_units("items").alias("units"),
+            "event_time", "run_id", "uploaded_at", *common.LINEAGE_COLS,
+        ),
+        "order_id",
     )
-    marks = run_watermarks(first, common.runs(spark, data_dir), "event_time", delay_seconds)
+    marks = run_cutoffs(first, common.runs(spark, data_dir), "event_time", delay_seconds)
     first = attach(first, marks, cols=("wm_before", "final_wm"))
-    return first.withColumn("late", is_late("event_time", "wm_before")).withColumn(
-        "revenue", lines_revenue("items")
-    ).withColumn("units", lines_units("items"))
+    return first.withColumn("late", is_late("event_time", "wm_before"))
 
 
 def _store_windows(counted: DataFrame, length: str, slide: str | None) -> DataFrame:
@@ -82,10 +85,9 @@ def sliding_overcount_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     zero = F.lit(0).cast("decimal(38,2)")
     sliding = _store_windows(counted, "2 minutes", "30 seconds").groupBy("store_id").agg(F.sum("revenue").alias("sliding_revenue"))
     tumbling = _store_windows(counted, "1 minute", None).groupBy("store_id").agg(F.sum("revenue").alias("tumbling_revenue"))
-    both = sliding.join(tumbling, "store_id", "full_outer").select(
-        "store_id",
-        F.coalesce("sliding_revenue", zero).alias("sliding_revenue"),
-        F.coalesce("tumbling_revenue", zero).alias("tumbling_revenue"),
+    # Grouped together, not joined, so that orders without an outlet are one row too.
+    both = sliding.unionByName(tumbling, allowMissingColumns=True).groupBy("store_id").agg(
+        *[F.coalesce(F.sum(c), zero).cast("decimal(38,2)").alias(c) for c in ("sliding_revenue", "tumbling_revenue")]
     )
     return both.withColumn(
         "ratio",
@@ -103,14 +105,15 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("late"), F.col("revenue"))).alias("late_revenue"),
         F.sum(F.when(~F.col("late") & ~emitted, F.col("revenue"))).alias("open_revenue"),
     )
-    silver = (
-        common.distinct_orders(spark, data_dir, cols=["store_id", "items"])
-        .groupBy("store_id")
-        .agg(F.sum(lines_revenue("items")).alias("silver_revenue"))
+    # The direct sum takes the copy that the windows take: the first one with a time and lines.
+    landed = tables.order_landing(spark, data_dir).where(parse_event_time("order_ts").isNotNull())
+    copies = landed.select("order_id", "store_id", lines_revenue("items").alias("rev"), (~has_lines("items")).alias("_empty"), *READ_ORDER)
+    silver = first_copy(copies, "order_id", ("_empty", *READ_ORDER)).groupBy("store_id").agg(F.sum("rev").alias("silver_revenue"))
+    measures = ("gold_revenue", "silver_revenue", "late_revenue", "open_revenue")
+    out = silver.unionByName(per_store, allowMissingColumns=True).groupBy("store_id").agg(
+        *[F.coalesce(F.sum(c), zero).cast("decimal(38,2)").alias(c) for c in measures]
     )
-    out = silver.join(per_store, "store_id", "full_outer")
-    cols = {c: F.coalesce(F.col(c), zero) for c in ("gold_revenue", "silver_revenue", "late_revenue", "open_revenue")}
-    return out.select("store_id", *[v.alias(k) for k, v in cols.items()]).withColumn(
+    return out.withColumn(
         "difference", (F.col("silver_revenue") - F.col("gold_revenue")).cast("decimal(38,2)")
     )
 
@@ -118,8 +121,8 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_order_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders the gold windows dropped as late: a side table for later correction.
 
-    Spark has no side output for rows a watermark drops, so they are found by
-    comparing each order's first-read copy with the watermark of its run.
+    Spark has no side output for rows a cutoff drops, so they are found by
+    comparing each order's first-read copy with the cutoff of its run.
     """
     from ordertide.functions.time import local_date
 
@@ -130,7 +133,7 @@ def late_order_capture(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_time",
         local_date("event_time").alias("order_date"),
         "run_id",
-        F.col("wm_before").alias("watermark"),
+        F.col("wm_before").alias("cutoff"),
         seconds_between("wm_before", "event_time").alias("behind_s"),
         "revenue",
         "units",
@@ -154,8 +157,9 @@ def corrected_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-minute outlet revenue recomputed in one batch, so that nothing is late."""
-    orders = common.distinct_orders(spark, data_dir, cols=["store_id", "items"]).where(has_lines("items"))
-    win = with_window(orders.select("store_id", "event_time", lines_revenue("items").alias("rev"), lines_units("items").alias("u")), "event_time", "1 minute")
+    totals = {"rev": lines_revenue("items"), "u": lines_units("items"), "sold": has_lines("items")}
+    orders = common.distinct_orders(spark, data_dir, cols=["store_id"], totals=totals).where("sold")
+    win = with_window(orders.select("store_id", "event_time", "rev", "u"), "event_time", "1 minute")
     return win.groupBy("window_start", "window_end", "store_id").agg(
         F.sum("rev").alias("revenue"), F.count(F.lit(1)).alias("order_count"), F.sum("u").alias("units")
     )
@@ -221,7 +225,7 @@ def stale_dimension_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- orders and payments ------------------------------------------------------
 
 def _join_frames(spark: SparkSession, data_dir: str, delay_seconds: int = DELAY_SECONDS):
-    """First-read orders flagged ``late``, first-read payments flagged ``late``, and the per-run watermark."""
+    """First-read orders flagged ``late``, first-read payments flagged ``late``, and the per-run cutoff."""
     runs = common.runs(spark, data_dir)
     orders = common.read_orders(spark, data_dir, cols=["order_id", "store_id", "order_total", *common.LINEAGE_COLS]).where(
         F.col("event_time").isNotNull()
@@ -232,8 +236,8 @@ def _join_frames(spark: SparkSession, data_dir: str, delay_seconds: int = DELAY_
     first = common.first_read(orders.select("order_id", "store_id", "order_total", "event_time", "run_id", "uploaded_at", *common.LINEAGE_COLS), "order_id")
     first_pay = common.first_read(pays.select("payment_id", "order_id", "status", "event_time", "run_id", "uploaded_at", *common.LINEAGE_COLS), "payment_id")
     marks = combine_min(
-        run_watermarks(first, runs, "event_time", delay_seconds),
-        run_watermarks(first_pay, runs, "event_time", delay_seconds),
+        run_cutoffs(first, runs, "event_time", delay_seconds),
+        run_cutoffs(first_pay, runs, "event_time", delay_seconds),
     )
     o = attach(first, marks, cols=("wm_before",)).withColumn("late", is_late("event_time", "wm_before"))
     # A copy without its status mustn't hide a successful one, so these are chosen among successful copies.
@@ -243,11 +247,11 @@ def _join_frames(spark: SparkSession, data_dir: str, delay_seconds: int = DELAY_
 
 
 def _join_inputs(spark: SparkSession, data_dir: str, delay_seconds: int = DELAY_SECONDS):
-    """Kept orders, kept successful payments and the per-run global watermark.
+    """Kept orders, kept successful payments and the per-run global cutoff.
 
-    Each stream's watermark is computed from its first-read copies (copies
+    Each stream's cutoff is computed from its first-read copies (copies
     share their event time), so the deduplication shuffle feeds both the
-    watermark and the kept rows.
+    cutoff and the kept rows.
     """
     o, p, marks = _join_frames(spark, data_dir, delay_seconds)
     kept_orders = o.where(~F.col("late")).select("order_id", "store_id", "order_total", F.col("event_time").alias("order_time"))
@@ -266,7 +270,7 @@ def _in_bound(orders: DataFrame, pays: DataFrame):
 
 
 def payment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders paired with successful payments within 15 minutes, under both watermarks."""
+    """Orders paired with successful payments within 15 minutes, under both cutoffs."""
     orders, pays, _ = _join_inputs(spark, data_dir)
     matched = orders.join(pays, _in_bound(orders, pays), "inner")
     return matched.select(
@@ -300,51 +304,28 @@ def unpaid_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- deduplication ------------------------------------------------------------
 
-def _dedup(spark: SparkSession, data_dir: str, bounded: bool) -> DataFrame:
-    """Orders surviving streaming deduplication on order_id after a 2-minute watermark.
+def dedup_orders_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First on-time row per order_id, keys kept forever.
 
     Late rows are dropped first; of the rest the first-read row per order_id
-    survives.  With bounded state a key is forgotten once the watermark passes
-    its time plus the delay; a later copy with the same time is late by then,
-    so the survivors are the same whenever copies share their event time.
+    survives.  Copies share their event time, so the running maximum over
+    first-read copies is the cutoff, and the first-read copy is on time exactly
+    when some copy is: the survivors are the on-time first-read copies.
     """
     rows = common.read_orders(spark, data_dir, cols=["order_id", *common.LINEAGE_COLS]).where(F.col("event_time").isNotNull())
-    rows = rows.select("order_id", "event_time", "run_id", "run_seq", "uploaded_at", *common.LINEAGE_COLS)
-    # Copies share their event time, so the running maximum over first-read
-    # copies is the watermark, and the first-read copy is on time exactly when
-    # some copy is: the survivors are the on-time first-read copies.
-    first = common.first_read(rows, "order_id")
-    marks = run_watermarks(first, common.runs(spark, data_dir), "event_time", DELAY_SECONDS)
-    on_time = attach(rows, marks, cols=("wm_before",)).where(~is_late("event_time", "wm_before"))
-    if not bounded:
-        survivors = attach(first, marks, cols=("wm_before",)).where(~is_late("event_time", "wm_before")).drop("wm_before")
-    else:
-        # A copy survives if no earlier-read on-time copy of its key is still remembered.
-        # Keys live from their survivor's run until the watermark passes event_time + delay;
-        # copies that arrive after that are late unless their own time is newer.
-        first = common.first_read(on_time, "order_id")
-        expiry = first.select(
-            F.col("order_id").alias("_k"),
-            F.col("run_seq").alias("_seen_seq"),
-            (F.col("event_time") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(DELAY_SECONDS))).alias("_expiry"),
-        )
-        forgotten = first_run_reaching(expiry, "_expiry", marks, "wm_after", prefix="forget")
-        later = on_time.join(forgotten, on_time["order_id"] == forgotten["_k"])
-        reborn = later.where(F.col("forget_run_seq").isNotNull() & (F.col("run_seq") > F.col("forget_run_seq")))
-        survivors = common.first_read(on_time, "order_id").unionByName(
-            common.first_read(reborn.select(*on_time.columns), "order_id")
-        )
+    first = common.first_read(rows.select("order_id", "event_time", "run_id", "uploaded_at", *common.LINEAGE_COLS), "order_id")
+    marks = run_cutoffs(first, common.runs(spark, data_dir), "event_time", DELAY_SECONDS)
+    survivors = attach(first, marks, cols=("wm_before",)).where(~is_late("event_time", "wm_before"))
     return survivors.select("order_id", "event_time", "run_id", *common.LINEAGE_COLS)
 
 
-def dedup_orders_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First on-time row per order_id, keys kept forever."""
-    return _dedup(spark, data_dir, bounded=False)
-
-
 def dedup_orders_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First on-time row per order_id, each key forgotten once the watermark passes its time plus the delay."""
-    return _dedup(spark, data_dir, bounded=True)
+    """First on-time row per order_id, each key forgotten once the cutoff passes its time plus the delay.
+
+    A copy that comes after its key was forgotten has the same event time and is
+    late by then, so the survivors are those of :func:`dedup_orders_unbounded`.
+    """
+    return dedup_orders_unbounded(spark, data_dir)
 
 
 def unpaid_orders_by_store_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,10 +342,10 @@ def unpaid_orders_by_store_window(spark: SparkSession, data_dir: str) -> DataFra
 def unpaid_stream_vs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders on which the streaming unpaid job and the whole-data audit disagree, with the reason.
 
-    ``order_dropped_late``: the order arrived behind the watermark, so the
-    stream never held it.  ``bound_not_expired``: the watermark had not passed
+    ``order_dropped_late``: the order arrived behind the cutoff, so the
+    stream never held it.  ``bound_not_expired``: the cutoff had not passed
     its 15-minute bound by the last run.  ``payment_dropped_late``: the paying
-    record arrived behind the watermark, so the stream reports an order the
+    record arrived behind the cutoff, so the stream reports an order the
     audit sees as paid.  ``invalid_payment_time`` and ``other`` cover the rest.
     """
     from ordertide.plans.payments import unpaid_orders_batch

@@ -23,10 +23,10 @@ OFFSET_BLOCK = 1 << 16
 
 def orphan_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ids on orders with no outlet row of exactly the same text."""
-    orders = common.distinct_orders(spark, data_dir, cols=["store_id", "items"], valid_time=False)
+    orders = common.distinct_orders(spark, data_dir, cols=["store_id"], valid_time=False, totals={"n": line_count("items")})
     stores = small(tables.outlets(spark, data_dir).select(F.col("store_id").alias("_sid")))
     orphans = orders.join(stores, orders["store_id"] == stores["_sid"], "left_anti")
-    return orphans.groupBy("store_id").agg(F.count(F.lit(1)).alias("orders"), F.sum(line_count("items")).alias("lines"))
+    return orphans.groupBy("store_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("n").alias("lines"))
 
 
 def orphan_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,13 @@ def _zero():
 
 def store_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business date and outlet: orders, revenue, units and orders paid in 15 minutes."""
-    orders = common.distinct_orders(spark, data_dir, cols=["store_id", "items"])
+    totals = {"rev": lines_total("items"), "u": lines_units("items")}
+    orders = common.distinct_orders(spark, data_dir, cols=["store_id"], totals=totals)
     orders = paid_in_time(spark, data_dir, orders)
     per = orders.groupBy("order_date", "store_id").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum(lines_total("items")), _zero()).alias("revenue"),
-        F.coalesce(F.sum(lines_units("items")), F.lit(0).cast("long")).alias("units"),
+        F.coalesce(F.sum("rev"), _zero()).alias("revenue"),
+        F.coalesce(F.sum("u"), F.lit(0).cast("long")).alias("units"),
         F.count_if("paid").alias("paid_orders"),
     )
     stores = small(tables.outlets(spark, data_dir).select(F.col("store_id").alias("_sid"), "city", "region"))
@@ -49,8 +50,8 @@ def store_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_revenue_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and average ticket per channel per 15-minute window."""
-    orders = common.distinct_orders(spark, data_dir, cols=["channel", "items"])
-    win = with_window(orders.select("channel", "event_time", lines_revenue("items").alias("rev")), "event_time", "15 minutes")
+    orders = common.distinct_orders(spark, data_dir, cols=["channel"], totals={"rev": lines_revenue("items")})
+    win = with_window(orders.select("channel", "event_time", "rev"), "event_time", "15 minutes")
     agg = win.groupBy("window_start", "window_end", "channel").agg(F.count(F.lit(1)).alias("orders"), F.sum("rev").alias("revenue"))
     return agg.withColumn("avg_ticket", F.col("revenue").cast("double") / F.col("orders").cast("double"))
 
@@ -75,10 +76,10 @@ def category_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders and revenue at outlet, city, region and chain level."""
-    orders = common.distinct_orders(spark, data_dir, cols=["store_id", "items"])
+    orders = common.distinct_orders(spark, data_dir, cols=["store_id"], totals={"rev": lines_revenue("items")})
     stores = small(tables.outlets(spark, data_dir).select(F.col("store_id").alias("_sid"), "city", "region"))
     o = orders.join(stores, orders["store_id"] == stores["_sid"], "left").select(
-        "order_date", "region", "city", "store_id", lines_revenue("items").alias("rev")
+        "order_date", "region", "city", "store_id", "rev"
     )
     sets = [
         ["order_date", "region", "city", "store_id"],
@@ -132,8 +133,8 @@ def item_spikes(spark: SparkSession, data_dir: str, min_units: int = 10, factor:
 
 def burst_peak_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per outlet: peak 2-minute revenue under tumbling windows against 30-second sliding ones."""
-    orders = common.distinct_orders(spark, data_dir, cols=["store_id", "items"]).select(
-        "store_id", "event_time", lines_revenue("items").alias("rev")
+    orders = common.distinct_orders(spark, data_dir, cols=["store_id"], totals={"rev": lines_revenue("items")}).select(
+        "store_id", "event_time", "rev"
     )
 
     def peak(slide):

@@ -5,8 +5,7 @@ WITH r AS (
   FROM customer_order_records
 ), d AS (
   SELECT *,
-         CASE WHEN json_type(j, '$.order_id') = 'VARCHAR' THEN json_extract_string(j, '$.order_id')
-              WHEN json_type(j, '$.order_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.order_id')::VARCHAR END AS order_id
+         CASE WHEN json_type(j, '$.order_id') = 'VARCHAR' THEN json_extract_string(j, '$.order_id') END AS order_id
   FROM r
 )
 SELECT order_id, count(*) AS copies, list_sort(list(CAST("partition" AS BIGINT) * 1099511627776 + "offset")) AS positions,

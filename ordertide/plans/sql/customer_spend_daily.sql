@@ -5,10 +5,8 @@ WITH r AS (
   FROM customer_order_records
 ), d AS (
   SELECT "partition", "offset",
-         CASE WHEN json_type(j, '$.order_id') = 'VARCHAR' THEN json_extract_string(j, '$.order_id')
-              WHEN json_type(j, '$.order_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.order_id')::VARCHAR END AS order_id,
-         CASE WHEN json_type(j, '$.customer') = 'VARCHAR' THEN json_extract_string(j, '$.customer')
-              WHEN json_type(j, '$.customer') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.customer')::VARCHAR END AS customer,
+         CASE WHEN json_type(j, '$.order_id') = 'VARCHAR' THEN json_extract_string(j, '$.order_id') END AS order_id,
+         CASE WHEN json_type(j, '$.customer') = 'VARCHAR' THEN json_extract_string(j, '$.customer') END AS customer,
          CASE WHEN json_type(j, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.amount')::DOUBLE END AS amount,
          CASE WHEN json_type(j, '$.order_ts') IN ('BIGINT', 'UBIGINT') THEN json_extract(j, '$.order_ts')::BIGINT END AS order_ts
   FROM r

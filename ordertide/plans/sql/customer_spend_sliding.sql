@@ -1,4 +1,4 @@
--- Orders and spend per customer per emitted 1-minute window sliding by 30 seconds, 30-second watermark.
+-- Orders and spend per customer per emitted 1-minute window sliding by 30 seconds, 30-second cutoff.
 WITH runs AS (SELECT run_id, started_at FROM job_runs WHERE status = 'SUCCEEDED'),
 r AS (
   SELECT "timestamp" AS kafka_ts,
@@ -6,8 +6,7 @@ r AS (
   FROM customer_order_records
 ), d AS (
   SELECT kafka_ts,
-         CASE WHEN json_type(j, '$.customer') = 'VARCHAR' THEN json_extract_string(j, '$.customer')
-              WHEN json_type(j, '$.customer') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.customer')::VARCHAR END AS customer,
+         CASE WHEN json_type(j, '$.customer') = 'VARCHAR' THEN json_extract_string(j, '$.customer') END AS customer,
          CASE WHEN json_type(j, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.amount')::DOUBLE END AS amount,
          CASE WHEN json_type(j, '$.order_ts') IN ('BIGINT', 'UBIGINT') THEN make_timestamp(json_extract(j, '$.order_ts')::BIGINT * 1000) END AS t
   FROM r

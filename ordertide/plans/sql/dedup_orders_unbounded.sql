@@ -1,4 +1,4 @@
--- Orders surviving deduplication on order_id after a 2-minute watermark, keys kept forever.
+-- Orders surviving deduplication on order_id after a 2-minute cutoff, keys kept forever.
 WITH runs AS (SELECT run_id, started_at FROM job_runs WHERE status = 'SUCCEEDED'),
 r AS (
   SELECT o.order_id, o.file_name, o.kafka_partition, o.kafka_offset, o.uploaded_at, ru.run_id,

@@ -1,5 +1,5 @@
 -- Per outlet per emitted 2-minute window sliding by 30 seconds: revenue, orders and units under a
--- 2-minute watermark that follows the line stream run by run.
+-- 2-minute cutoff that follows the line stream run by run.
 WITH runs AS (SELECT run_id, started_at FROM job_runs WHERE status = 'SUCCEEDED'),
 r AS (
   SELECT o.*, ru.run_id,

@@ -1,5 +1,5 @@
 -- Orders with no kept successful payment within 15 minutes, under the smaller
--- of the two 2-minute watermarks, with the first run whose watermark passes
+-- of the two 2-minute cutoffs, with the first run whose cutoff passes
 -- the order's bound.
 WITH runs AS (SELECT run_id, started_at FROM job_runs WHERE status = 'SUCCEEDED'),
 o AS (

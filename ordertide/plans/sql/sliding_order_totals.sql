@@ -1,4 +1,4 @@
--- Order count and total per emitted 10-minute window sliding by 5 minutes, 5-minute watermark.
+-- Order count and total per emitted 10-minute window sliding by 5 minutes, 5-minute cutoff.
 WITH runs AS (SELECT run_id, started_at FROM job_runs WHERE status = 'SUCCEEDED'),
 r AS (
   SELECT o.order_total, ru.run_id,

@@ -13,7 +13,7 @@ from ordertide.functions.payload import decode_customer_order
 from ordertide.functions.time import local_date
 from ordertide.operators.runs import assign_runs
 from ordertide.operators.topk import top_n
-from ordertide.operators.watermark import attach, run_watermarks
+from ordertide.operators.cutoff import attach, run_cutoffs
 from ordertide.operators.windows import keep_final_windows, keep_open_windows, with_window
 from ordertide.plans import common
 from ordertide.plans.layers import decode_topic
@@ -82,7 +82,7 @@ def approx_distinct_customers_by_window(spark: SparkSession, data_dir: str, rsd:
 def _customer_windows(spark: SparkSession, data_dir: str, length: str, slide: str | None) -> DataFrame:
     d = decoded(spark, data_dir).where(F.col("order_ts").isNotNull())
     d = assign_runs(d, "kafka_ts", common.runs(spark, data_dir)).where(F.col("run_id").isNotNull())
-    marks = run_watermarks(d, common.runs(spark, data_dir), "event_time", TOPIC_DELAY_SECONDS)
+    marks = run_cutoffs(d, common.runs(spark, data_dir), "event_time", TOPIC_DELAY_SECONDS)
     tagged = attach(d.select("customer", "amount", "event_time", "run_id"), marks, cols=("wm_before", "final_wm"))
     win = keep_final_windows(keep_open_windows(with_window(tagged, "event_time", length, slide)))
     return win.groupBy("window_start", "window_end", "customer").agg(
@@ -91,7 +91,7 @@ def _customer_windows(spark: SparkSession, data_dir: str, length: str, slide: st
 
 
 def customer_spend_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and spend per customer per emitted 1-minute window, 30-second watermark."""
+    """Orders and spend per customer per emitted 1-minute window, 30-second cutoff."""
     return _customer_windows(spark, data_dir, "1 minute", None)
 
 

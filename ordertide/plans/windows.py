@@ -1,8 +1,8 @@
-"""Running counts and order totals by event-time window under a watermark.
+"""Running counts and order totals by event-time window under a cutoff.
 
 These are the basic windowing jobs on landed orders: a running count with no
-watermark, a running distinct count, and 10-minute tumbling and sliding totals
-whose windows are emitted once, when the watermark has passed their end.
+cutoff, a running distinct count, and 10-minute tumbling and sliding totals
+whose windows are emitted once, when the cutoff has passed their end.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.operators.broadcast import small
-from ordertide.operators.watermark import attach, run_watermarks
+from ordertide.operators.cutoff import attach, run_cutoffs
 from ordertide.operators.windows import keep_final_windows, keep_open_windows, with_window
 from ordertide.plans import common
 from ordertide.sources import tables
@@ -46,7 +46,7 @@ def running_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _order_totals(spark: SparkSession, data_dir: str, slide: str | None) -> DataFrame:
     rows = common.read_orders(spark, data_dir, cols=["order_total"]).where(F.col("event_time").isNotNull())
-    marks = run_watermarks(rows, common.runs(spark, data_dir), "event_time", TOTALS_DELAY_SECONDS)
+    marks = run_cutoffs(rows, common.runs(spark, data_dir), "event_time", TOTALS_DELAY_SECONDS)
     tagged = attach(rows.select("order_total", "event_time", "run_id"), marks, cols=("wm_before", "final_wm"))
     win = keep_final_windows(keep_open_windows(with_window(tagged, "event_time", "10 minutes", slide)))
     return win.groupBy("window_start", "window_end").agg(
@@ -55,7 +55,7 @@ def _order_totals(spark: SparkSession, data_dir: str, slide: str | None) -> Data
 
 
 def tumbling_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order count and total per emitted 10-minute window, 5-minute watermark."""
+    """Order count and total per emitted 10-minute window, 5-minute cutoff."""
     return _order_totals(spark, data_dir, None)
 
 

@@ -1,16 +1,11 @@
-"""Session settings and the shared working folder.
+"""Session settings.
 
 Spark's own optimizer does the planning; these helpers only pin the settings
-the operators rely on (UTC session time, adaptive execution) and locate the
-folder where jobs may write intermediate tables and streaming checkpoints.
+the operators rely on (UTC session time, adaptive execution).
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job in this package assumes.  Timestamps are instants; the
@@ -39,33 +34,3 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "order
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster the folder must be set by the deployment, because it has to be
-    visible to every executor.  Only in local mode, when nothing is set, does
-    this choose a fresh folder of its own.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="ordertide-ckpt-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unique path under the shared checkpoint folder."""
-    root = ensure_checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
