@@ -8,9 +8,11 @@ indexed together: such a combination is far more telling than either of them.
 Candidates are then verified on their whole sets.
 
 Equal sets count as one.  In each group of texts with a common key, every text is
-first compared with one leader; only texts that are still apart after that are
-compared with each other.  So a group of a million near copies takes about a
-million comparisons, and no link between different groups is missed.
+compared with one leader.  Texts that resemble the leader are linked through it.
+For the others, only the differences from the leader matter: two similar texts of a
+group either both resemble the leader or differ from it in a common token, early in
+any fixed order.  So a group of a million near copies takes about a million
+comparisons, and no link is missed.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from ordertide.llm.tables import read_table, saved, text_bytes
 
 WORDS = 5
 SHARE = 80  # per cent
-OFTEN = 32  # texts from which a token counts as frequent
-CELLS = 1 << 22  # the frequent tokens are marked by hash in a table of this size
+OFTEN = 5  # tokens of 2**OFTEN texts or more are frequent
+CELLS = 1 << 22  # how frequent tokens are is kept by hash in a table of this size
 COUNTED = 4_000_000  # tokens that are counted before their counts are passed on
 MOST_WORDS = 1_000_000
 FACTORS = np.random.default_rng(11).integers(0, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -78,30 +80,45 @@ def text_id(text: bytes) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-def index_keys(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The keys of a set; any two different sets that are similar enough have one in common.
+def rare_first(tokens: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted tokens in the order of their levels, and these levels."""
+    level = levels[tokens & np.uint64(CELLS - 1)]
+    order = np.argsort(level, kind="stable")
+    return tokens[order], level[order]
 
-    Of n tokens, a partner may lack n - SHARE% of n, and both together may have
-    SHARE% to 100% of n as many that aren't common.  Each of these can part one pair
-    of neighbouring common tokens, so one pair stays whole in the extended prefix.
-    """
-    n = len(tokens)
-    lacking = n - -(-SHARE * n // 100)
-    is_often = frequent[tokens & np.uint64(CELLS - 1)]
-    rare, often = tokens[~is_often], tokens[is_often]
-    keys = rare[: lacking + 1]
-    if len(rare) <= lacking:
-        apart = n * 100 // SHARE - n
-        often = often[: max(0, lacking + apart + 2 - len(rare))]
-        keys = np.concatenate((keys, mixed(often[:-1] * FACTORS[0] + often[1:] * FACTORS[1])))
-    return keys
 
+def index_keys(tokens: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, int]:
+    """The keys of a set, and how many of them, at the start, are early ones.
+
+    Any two different sets that are similar enough have a key in common that is early
+    in one of them.  Of n tokens a partner may lack n - SHARE% of n, and ``apart``
+    tokens at most are in one set only.
 
-def frequent_tokens(docs: DataFrame) -> np.ndarray:
-    """Marks the cells of tokens that ``OFTEN`` different texts or more have.
+    If a rare token is common, the first such one has only tokens of one set before
+    it, ``apart`` in both sets together.  If none is, all rare tokens are in one set
+    only.  Each other such token can part one pair of neighbouring common tokens, so
+    the first whole pair has at most two tokens before it for each one that is in its
+    own set only, and one for each of the other set.
+    """
+    n = len(tokens)
+    lacking, apart = n - -(-SHARE * n // 100), n * 100 // SHARE - n
+    tokens, level = rare_first(tokens, levels)
+    r = int(np.searchsorted(level, OFTEN))
+    single = tokens[: min(r, lacking + 1)]
+    early = apart // 2 + 1
+    if r > lacking:
+        return single, min(len(single), early)
+    often = tokens[r:]
+    pairs = mixed(often[:-1] * FACTORS[0] + often[1:] * FACTORS[1])[: max(0, min(lacking + apart - 2 * r, 3 * apart - 3 * r) + 1)]
+    early_pairs = max(0, 3 * apart // 2 - 3 * r + 1)
+    return np.concatenate((single[:early], pairs[:early_pairs], single[early:], pairs[early_pairs:])), min(len(single), early) + min(len(pairs), early_pairs)
+
+
+def token_levels(docs: DataFrame) -> np.ndarray:
+    """For each cell, the binary logarithm of the number of texts that have its most frequent token.
 
     Tokens are counted over all texts; counts of one within a batch of texts are
-    left out of the sums, as in lossy counting.  The marks only decide the order in
+    left out of the sums, as in lossy counting.  The levels only decide the order in
     which tokens are indexed, never whether two texts are compared rightly.
     """
 
@@ -122,11 +139,11 @@ def frequent_tokens(docs: DataFrame) -> np.ndarray:
                     sets, size = {}, 0
         yield counts()
 
-    often = docs.mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).filter(F.col("n") >= OFTEN)
-    cells = often.select(F.col("token").bitwiseAND(CELLS - 1).alias("cell")).distinct().toArrow()  # CELLS rows at most
-    marks = np.zeros(CELLS, bool)
-    marks[cells["cell"].to_numpy()] = True
-    return marks
+    often = docs.mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    cells = often.groupBy(F.col("token").bitwiseAND(CELLS - 1).cast("int").alias("cell")).agg(F.floor(F.log2(F.max("n"))).cast("byte").alias("level")).toArrow()  # CELLS rows at most
+    levels = np.zeros(CELLS, np.uint8)
+    levels[cells["cell"].to_numpy()] = cells["level"].to_numpy()
+    return levels
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -158,20 +175,21 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return likely.join(side("a"), "a").join(side("b"), "b").filter(similar(common, F.size("_a") + F.size("_b"))).select("a", "b")
 
 
-def indexed(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """For each row of (_id, _text): its id, number of shingles, set, text's hash and keys."""
-    marks = docs.sparkSession.sparkContext.broadcast(frequent)
+def indexed(docs: DataFrame, levels: np.ndarray) -> DataFrame:
+    """For each row of (_id, _text): its id, number of shingles, set, text's hash, keys and number of early keys."""
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             texts = text_bytes(batch, "_text")
             found = [hashes.shingles(t) for t in texts]
-            columns = [[len(s) for s in found], [set_id(s) for s in found], [text_id(t) for t in texts]]
-            keys = long_lists([index_keys(s, marks.value) if len(s) else s for s in found])
-            yield pa.RecordBatch.from_arrays([batch.column("_id").cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns), keys], names=["doc_id", "n_shingles", "set", "text", "keys"])
+            keys = [index_keys(s, shared.value) if len(s) else (s, 0) for s in found]
+            columns = [[len(s) for s in found], [set_id(s) for s in found], [text_id(t) for t in texts], [early for _, early in keys]]
+            arrays = [batch.column("_id").cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns), long_lists([k for k, _ in keys])]
+            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_shingles", "set", "text", "early", "keys"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set long, text long, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set long, text long, early long, keys array<long>")
 
 
 def whole_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -197,26 +215,63 @@ def whole_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
     return found.join(texts.select("set"), "set", "left_semi").dropDuplicates(["set"])
 
 
-def linked_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
+def differences(members: DataFrame, levels: np.ndarray) -> DataFrame:
+    """The first tokens in which members of a group differ from its leader.
+
+    ``members`` has leader, set, label, least (the smallest size in the group) and
+    the tokens of both sets.  Tokens that the leader lacks come first, each with the
+    number of differences before it (``at``) and in all (``m``).
+    """
+    shared = members.sparkSession.sparkContext.broadcast(levels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                leader, own = (batch.column(c)[i].values.to_numpy().view(np.uint64) for c in ("_b", "_a"))
+                added, _ = rare_first(np.setdiff1d(own, leader, assume_unique=True), shared.value)
+                lacks = np.setdiff1d(leader, own, assume_unique=True)
+                n, m = len(own), len(added) + len(lacks)
+                near = (100 + SHARE) * m <= (100 - SHARE) * (n + len(leader))
+                # A text that is far from the leader shares a lacking token first only with one of few differences.
+                other = max(batch.column("least")[i].as_py(), -(-SHARE * n // 100))
+                if not near and (100 + SHARE) * (m - len(leader) + other) > (100 - SHARE) * (n + other):
+                    lacks = lacks[:0]
+                tokens = np.concatenate((added, lacks))[: n * 100 // SHARE - n + 1]
+                same = [batch.column(c)[i].as_py() for c in ("leader", "set", "label")]
+                columns = [*(pa.array(np.full(len(tokens), v), pa.int64()) for v in (*same, n, m)), pa.array(np.full(len(tokens), near)), long_array(tokens), pa.array(np.arange(len(tokens)), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["leader", "set", "label", "n", "m", "near", "token", "at"])
+
+    return members.mapInArrow(run, "leader long, set long, label long, n long, m long, near boolean, token long, at long")
+
+
+def linked_sets(docs: DataFrame, rows: DataFrame, levels: np.ndarray) -> DataFrame:
     """(id, label) of all sets of shingles that are linked with a different one; ``rows``: those of ``indexed``."""
-    keys = rows.select(F.explode("keys").alias("key"), "set")
-    shared = keys.groupBy("key").agg(F.min("set").alias("leader"), F.max("set").alias("_last")).filter("leader < _last").drop("_last")
-    places = saved(keys.join(shared, "key").distinct(), "shared-keys")
-    wanted = places.select("set").distinct()
+    different = rows.dropDuplicates(["set"]).select("set", "n_shingles", "early", F.posexplode("keys").alias("_at", "key"))
+    keys = different.select("key", "set", F.when(F.col("_at") < F.col("early"), F.struct("n_shingles", "set")).alias("_early"))
+    shared = keys.groupBy("key").agg(F.min("_early").alias("_least"), F.count("*").alias("size"))
+    shared = shared.filter("size > 1 AND _least IS NOT NULL").select("key", F.col("_least.set").alias("leader"), "size")
+    places = saved(keys.select("key", "set").join(shared, "key").filter("set != leader"), "shared-keys")
+    wanted = places.select("set").union(places.select("leader")).distinct()
     texts = saved(rows.select("set", "text").join(wanted, "set").groupBy("set").agg(F.min("text").alias("text")), "candidate-texts")
     sets = saved(whole_sets(docs, texts), "candidate-sets")
 
-    led = places.filter("set != leader").groupBy(F.col("set").alias("a")).agg(F.min("leader").alias("b"))
-    first = components(verified(led, sets))
+    first = saved(components(verified(places.select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct(), sets)), "first-labels")
 
-    # What is left: texts with a common key that the leaders haven't brought together.
+    # What is left: groups that the leaders haven't brought together.
     label = F.coalesce("label", "set").alias("label")
-    labelled = places.select("key", "set").join(first, F.col("set") == F.col("id"), "left").select("key", "set", label)
+    labelled = places.filter("size > 2").join(first, F.col("set") == F.col("id"), "left").select("key", "leader", "set", label)
     open_keys = labelled.groupBy("key").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).filter("_low < _high").select("key")
-    labelled = saved(labelled.join(open_keys, "key"), "open-keys")
-    one = labelled.select("key", F.col("set").alias("a"), F.col("label").alias("_la"))
-    other = labelled.select("key", F.col("set").alias("b"), F.col("label").alias("_lb"))
-    rest = saved(one.join(other, "key").filter("_la < _lb").select("a", "b").distinct(), "open-pairs")
+    members = labelled.join(open_keys, "key").select("leader", "set", "label").distinct()
+    members = saved(members.join(sets.select("set", "n", F.col("tokens").alias("_a")), "set"), "open-groups")
+    least = members.groupBy("leader").agg(F.min("n").alias("least"))
+    compared = members.join(least, "leader").join(sets.select(F.col("set").alias("leader"), F.col("tokens").alias("_b")), "leader")
+    apart = saved(differences(compared.select("leader", "set", "label", "least", "_a", "_b"), levels), "differences")
+    one = apart.filter("NOT near").select("leader", "token", *(F.col(c).alias(f"{c}_a") for c in ("set", "label", "n", "m", "at")))
+    other = apart.select("leader", "token", *(F.col(c).alias(f"{c}_b") for c in ("set", "label", "n", "m", "at")))
+    most = (100 - SHARE) * (F.col("n_a") + F.col("n_b")) / (100 + SHARE)  # tokens that only one of two similar sets has
+    early = (2 * F.col("at_a") <= F.col("m_a") - F.col("m_b") + most) & (2 * F.col("at_b") <= F.col("m_b") - F.col("m_a") + most)
+    met = one.join(other, ["leader", "token"]).filter((F.col("label_a") != F.col("label_b")) & early)
+    rest = saved(met.select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).distinct(), "open-pairs")
     more = verified(rest, sets)
     of = lambda x: first.select(F.col("id").alias(x), F.col("label").alias(f"_{x}"))
     bridges = more.join(of("a"), "a", "left").join(of("b"), "b", "left").select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b"))
@@ -240,8 +295,9 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     source = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
 
-    rows = saved(indexed(source, frequent_tokens(source)), "document-keys")
-    labels = linked_sets(source, rows)
+    levels = token_levels(source)
+    rows = saved(indexed(source, levels), "document-keys")
+    labels = linked_sets(source, rows, levels)
     rows = saved(rows.join(labels, F.col("set") == F.col("id"), "left").select("doc_id", "n_shingles", F.coalesce("label", "set").alias("label")), "document-labels")
     least = rows.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     own: Column = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
