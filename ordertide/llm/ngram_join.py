@@ -8,7 +8,8 @@ indexed together: such a combination is far more telling than either of them.
 Candidates are then verified on their whole sets.
 
 Equal sets count as one.  In each group of texts with a common key, every text is
-compared with one leader.  Texts that resemble the leader are linked through it.
+compared with one leader, the one with the fewest tokens of its own: the original
+rather than an edited copy.  Texts that resemble the leader are linked through it.
 For the others, only the differences from the leader matter: two similar texts of a
 group either both resemble the leader or differ from it in a common token, early in
 any fixed order.  So a group of a million near copies takes about a million
@@ -87,8 +88,8 @@ def rare_first(tokens: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.n
     return tokens[order], level[order]
 
 
-def index_keys(tokens: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, int]:
-    """The keys of a set, and how many of them, at the start, are early ones.
+def index_keys(tokens: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, int, float]:
+    """The keys of a set, how many of them, at the start, are early ones, and about how many tokens no other text has.
 
     Any two different sets that are similar enough have a key in common that is early
     in one of them.  Of n tokens a partner may lack n - SHARE% of n, and ``apart``
@@ -104,14 +105,15 @@ def index_keys(tokens: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, int]
     lacking, apart = n - -(-SHARE * n // 100), n * 100 // SHARE - n
     tokens, level = rare_first(tokens, levels)
     r = int(np.searchsorted(level, OFTEN))
+    own = float(np.exp2(-level.astype(np.float64)).sum())
     single = tokens[: min(r, lacking + 1)]
     early = apart // 2 + 1
     if r > lacking:
-        return single, min(len(single), early)
+        return single, min(len(single), early), own
     often = tokens[r:]
     pairs = mixed(often[:-1] * FACTORS[0] + often[1:] * FACTORS[1])[: max(0, min(lacking + apart - 2 * r, 3 * apart - 3 * r) + 1)]
     early_pairs = max(0, 3 * apart // 2 - 3 * r + 1)
-    return np.concatenate((single[:early], pairs[:early_pairs], single[early:], pairs[early_pairs:])), min(len(single), early) + min(len(pairs), early_pairs)
+    return np.concatenate((single[:early], pairs[:early_pairs], single[early:], pairs[early_pairs:])), min(len(single), early) + min(len(pairs), early_pairs), own
 
 
 def token_levels(docs: DataFrame) -> np.ndarray:
@@ -176,7 +178,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def indexed(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """For each row of (_id, _text): its id, number of shingles, set, text's hash, keys and number of early keys."""
+    """For each row of (_id, _text): its id, number of shingles, set, text's hash, number of early keys, own tokens and keys."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,12 +186,12 @@ def indexed(docs: DataFrame, levels: np.ndarray) -> DataFrame:
         for batch in batches:
             texts = text_bytes(batch, "_text")
             found = [hashes.shingles(t) for t in texts]
-            keys = [index_keys(s, shared.value) if len(s) else (s, 0) for s in found]
-            columns = [[len(s) for s in found], [set_id(s) for s in found], [text_id(t) for t in texts], [early for _, early in keys]]
-            arrays = [batch.column("_id").cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns), long_lists([k for k, _ in keys])]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_shingles", "set", "text", "early", "keys"])
+            keys = [index_keys(s, shared.value) if len(s) else (s, 0, 0.0) for s in found]
+            columns = [[len(s) for s in found], [set_id(s) for s in found], [text_id(t) for t in texts], [early for _, early, _ in keys]]
+            arrays = [batch.column("_id").cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns), pa.array([own for *_, own in keys], pa.float64()), long_lists([k for k, *_ in keys])]
+            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_shingles", "set", "text", "early", "own", "keys"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set long, text long, early long, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set long, text long, early long, own double, keys array<long>")
 
 
 def whole_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -246,8 +248,8 @@ def differences(members: DataFrame, levels: np.ndarray) -> DataFrame:
 
 def linked_sets(docs: DataFrame, rows: DataFrame, levels: np.ndarray) -> DataFrame:
     """(id, label) of all sets of shingles that are linked with a different one; ``rows``: those of ``indexed``."""
-    different = rows.dropDuplicates(["set"]).select("set", "n_shingles", "early", F.posexplode("keys").alias("_at", "key"))
-    keys = different.select("key", "set", F.when(F.col("_at") < F.col("early"), F.struct("n_shingles", "set")).alias("_early"))
+    different = rows.dropDuplicates(["set"]).select("set", "own", "early", F.posexplode("keys").alias("_at", "key"))
+    keys = different.select("key", "set", F.when(F.col("_at") < F.col("early"), F.struct("own", "set")).alias("_early"))
     shared = keys.groupBy("key").agg(F.min("_early").alias("_least"), F.count("*").alias("size"))
     shared = shared.filter("size > 1 AND _least IS NOT NULL").select("key", F.col("_least.set").alias("leader"), "size")
     places = saved(keys.select("key", "set").join(shared, "key").filter("set != leader"), "shared-keys")
