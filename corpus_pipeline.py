@@ -34,10 +34,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the least id.  Rows with one id are one document."""
-    groups = ngram_join.similar_documents(docs)
-    copies = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies: that with the least id, a null id being the last choice.
+
+    Ids may be repeated or missing, so every row gets a key of its own.
+    """
+    keyed = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = ngram_join.similar_documents(keyed, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("_first"))
+    return keyed.join(first.select("_first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
