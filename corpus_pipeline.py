@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordertide.llm import ngram_join, packing, repeats, secrets, toxicity
 from ordertide.llm.tables import read_table, saved
 
-PASSAGE_BYTES = 300  # about fifty words
+PASSAGE_WORDS = 51
 
 
 def with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
@@ -46,8 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages that stand elsewhere too."""
-    kept = repeats.remove_repeats(docs, length=PASSAGE_BYTES, characters=True)
+    """All documents, without passages of over fifty words that stand elsewhere too."""
+    kept = repeats.remove_repeats(docs, length=PASSAGE_WORDS, words=True)
     return with_text(kept, F.col("kept").cast("string"), docs.columns)
 
 

@@ -11,10 +11,12 @@ buckets.  Neighbours with a long enough common prefix are repeats.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ CODES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)  # a r
 PLACE_BITS = np.uint64(20)
 CHUNK = 1 << 19  # bytes that are sorted at once
 MOST_KINDS = 8000  # different segments with one anchor that are sorted together
+CODE = 8  # bytes that stand for a word where texts are compared by words
+MOST_WORDS = 500_000
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -227,36 +231,58 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return whole.unionByName(partly).unionByName(crowded)
 
 
-def within_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
-    """The part of a span that holds whole UTF-8 characters."""
-    while start < end and text[start] & 0xC0 == 0x80:
-        start += 1
-    while start < end < len(text) and text[end] & 0xC0 == 0x80:
-        end -= 1
-    return start, end
+class WordCodes(dict):
+    """A hash of ``CODE`` bytes for each word."""
 
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = value = xxhash.xxh64_digest(word)
+        return value
 
-def cut(text: bytes, spans: list[tuple[int, int]], characters: bool = False) -> tuple[bytes, list[tuple[int, int]]]:
-    """The text without the spans, and the spans joined where they touch; ``characters``: cut only between characters."""
+
+def coded_words(docs: DataFrame) -> DataFrame:
+    """(_key, _key2, _text) with the codes of its words in place of each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes()
+        for batch in batches:
+            if len(codes) > MOST_WORDS:
+                codes.clear()
+            texts = [b"".join(map(codes.__getitem__, t.split())) for t in text_bytes(batch, "_text")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in KEY), pa.array(texts, pa.binary())], names=[*KEY, "_text"])
+
+    return docs.mapInArrow(run, "_key long, _key2 long, _text binary")
+
+
+def spans_of_words(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Where the words lie whose codes are in a span as a whole, each with the white space after it."""
+    if not spans:
+        return []
+    places = [*(m.start() for m in re.finditer(rb"\S+", text)), len(text)]
+    whole = [(-(-start // CODE), end // CODE) for start, end in spans]
+    return [(places[first], places[last]) for first, last in whole if first < last]
+
+
+def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
+    """The text without the spans, and the spans joined where they touch."""
     merged: list[tuple[int, int]] = []
     for start, end in sorted(spans):
         if merged and start <= merged[-1][1]:
             merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
         else:
             merged.append((start, end))
-    if characters:
-        merged = [span for span in (within_characters(text, *span) for span in merged) if span[0] < span[1]]
     edges = [0, *(x for span in merged for x in span), len(text)]
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), merged
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, words: bool = False) -> DataFrame:
     """All columns of ``docs`` but the text, with ``spans`` and ``kept``.
 
     Texts are taken as UTF-8 bytes.  A byte goes if a string of ``length`` bytes
     covers it that also starts elsewhere, in the same text or another; ``kept`` has
     the other bytes, ``spans`` the removed runs as (start, end), end exclusive.
-    With ``characters``, a character that lies in a run only in part stays whole.
+    With ``words``, ``length`` counts words between white space instead, and a word
+    goes, with the white space after it, if so many words in a row that stand
+    elsewhere too cover it, however they are spaced.
 
     Null and empty texts keep nothing and lose nothing.  Repeated rows are repeats
     of each other.  An empty table gives no rows.  Columns named ``spans`` or
@@ -265,7 +291,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, chara
     others = [c for c in docs.columns if c not in (text, "spans", "kept")]
     content = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(*others, content.alias("_text"), F.xxhash64(*others, content).alias("_key"), F.xxhash64(content).alias("_key2"))
-    spans = repeated_spans(keyed.select(*KEY, "_text"), length)
+    compared = keyed.select(*KEY, "_text")
+    spans = repeated_spans(coded_words(compared), length * CODE) if words else repeated_spans(compared, length)
     by_text = spans.distinct().groupBy(*KEY).agg(F.collect_list(F.struct("from", "to")).alias("_spans"))
     both = keyed.join(by_text, KEY, "left").select(*others, "_text", "_spans")
     schema = both.select(*others, F.lit(None).cast("array<struct<start:bigint,end:bigint>>").alias("spans"), F.lit(None).cast("binary").alias("kept")).schema
@@ -273,7 +300,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, chara
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [cut(t, [(s["from"], s["to"]) for s in spans or ()], characters) for t, spans in zip(text_bytes(batch, "_text"), batch.column("_spans").to_pylist())]
+            found = []
+            for t, own in zip(text_bytes(batch, "_text"), batch.column("_spans").to_pylist()):
+                own = [(s["from"], s["to"]) for s in own or ()]
+                found.append(cut(t, spans_of_words(t, own) if words else own))
             new = [pa.array([f[1] for f in found], kind), pa.array([f[0] for f in found], pa.binary())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *new], names=[*others, "spans", "kept"])
 
