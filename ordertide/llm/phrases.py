@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from ordertide.llm.tables import read_table, saved, text_bytes
 
 LONGEST = 4
-CHUNK_BYTES = 16 << 20
-MOST_COUNTED = 1_000_000  # a task writes its counts once it holds so many sequences
+CHUNK_BYTES = 6 << 20
+MOST_COUNTED = 250_000  # a task writes its counts once it holds so many sequences
 TABLE_PARTS = 64
 FULL = 255
 
@@ -179,8 +179,8 @@ def frequent_cells(texts: DataFrame, least: int, bits: int) -> np.ndarray:
     return out.ravel()
 
 
-def _counted(words: Words, cells: np.ndarray, bits: int) -> Iterator[tuple[Gram, int]]:
-    """The sequences of some texts that may be frequent, with their counts."""
+def _counted(words: Words, cells: np.ndarray, bits: int) -> Iterator[tuple[bytes, int]]:
+    """The sequences of some texts that may be frequent, their words joined by spaces, with their counts."""
     kept, known = None, None
     for size, (at, hashed) in enumerate(words.places(), start=1):
         if size > 1:  # both the first and the last words of a sequence must have passed
@@ -194,7 +194,7 @@ def _counted(words: Words, cells: np.ndarray, bits: int) -> Iterator[tuple[Gram,
         known = np.zeros(len(words.numbers), np.int64)
         known[at] = number
         for start, end, count in zip(words.starts[at[first]].tolist(), words.ends[at[first] + size - 1].tolist(), counts.tolist()):
-            yield tuple(words.data[start:end].split(b" ")), count
+            yield words.data[start:end], count
 
 
 _SHARDS = "lang string, backwards boolean, part int, words long, automaton binary"
@@ -207,8 +207,8 @@ def count_shards(texts: DataFrame, cells: np.ndarray, bits: int, parts: int) ->
     def rows(language: str, counts: Counter) -> Iterator[tuple]:
         for backwards in (False, True):
             dealt = defaultdict(list)
-            for gram, count in counts.items():
-                gram = gram[::-1] if backwards else gram
+            for phrase, count in counts.items():
+                gram = tuple(phrase.split(b" "))[:: -1 if backwards else 1]
                 dealt[zlib.crc32(gram[0]) * parts >> 32].append((gram, count))
             for part, grams in dealt.items():
                 grams.sort()
@@ -225,12 +225,12 @@ def count_shards(texts: DataFrame, cells: np.ndarray, bits: int, parts: int) ->
         for language, words in _by_language(batches):
             totals[language] += len(words.numbers)
             own = counts[language]
-            for gram, count in _counted(words, table.value, bits):
-                own[gram] += count
-            if len(own) >= MOST_COUNTED:
-                yield batch_of(rows(language, counts.pop(language)))
-        for language, own in counts.items():
-            yield batch_of(rows(language, own))
+            for phrase, count in _counted(words, table.value, bits):
+                own[phrase] += count
+            if sum(map(len, counts.values())) >= MOST_COUNTED:
+                yield from (batch_of(rows(*item)) for item in counts.items())
+                counts.clear()
+        yield from (batch_of(rows(*item)) for item in counts.items())
         yield batch_of((language, None, None, n, None) for language, n in totals.items())
 
     return texts.mapInArrow(run, _SHARDS)
