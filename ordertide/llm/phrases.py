@@ -5,11 +5,10 @@
    rare sequences are known to be rare before any of them is stored.
 2. Each task counts the remaining sequences of its texts, sorts them and builds automata
    from them word by word, in which equal endings share their states.  Such an automaton
-   holds the sequences whose first word falls into one range of hashes.  A second set reads
-   the words backwards.
+   holds the sequences whose first word falls into one range of hashes.
 3. Per range, the automata of all tasks are united and their counts added up.  The path of a
-   sequence passes all its beginnings, or read backwards all its endings, so the counts of
-   its parts are read on the way.
+   sequence passes all its beginnings, so their counts are read on the way.  Automata of the
+   frequent sequences read backwards give the counts of all endings.
 """
 
 from __future__ import annotations
@@ -197,30 +196,30 @@ def _counted(words: Words, cells: np.ndarray, bits: int) -> Iterator[tuple[bytes
             yield words.data[start:end], count
 
 
-_SHARDS = "lang string, backwards boolean, part int, words long, automaton binary"
+_SHARDS = "lang string, part int, words long, automaton binary"
 
 
 def count_shards(texts: DataFrame, cells: np.ndarray, bits: int, parts: int) -> DataFrame:
-    """Per task: automata of its sequences by language, direction and part, and its number of words by language."""
+    """Per task: automata of its sequences by language and part, and its number of words by language."""
     table = texts.sparkSession.sparkContext.broadcast(cells)
 
     def rows(language: str, counts: Counter) -> Iterator[tuple]:
-        for backwards in (False, True):
-            dealt = defaultdict(list)
-            for phrase, count in counts.items():
-                gram = tuple(phrase.split(b" "))[:: -1 if backwards else 1]
-                dealt[zlib.crc32(gram[0]) * parts >> 32].append((gram, count))
-            for part, grams in dealt.items():
-                grams.sort()
-                yield language, backwards, part, None, pickle.dumps(CountAutomaton(grams))
+        dealt: dict[int, list] = defaultdict(list)
+        one: dict[bytes, bytes] = {}  # each word as one object, so an automaton writes it once
+        for phrase, count in counts.items():
+            gram = tuple([one.setdefault(word, word) for word in phrase.split(b" ")])
+            dealt[zlib.crc32(gram[0]) * parts >> 32].append((gram, count))
+        for part, grams in dealt.items():
+            grams.sort()
+            yield language, part, None, pickle.dumps(CountAutomaton(grams))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, totals = defaultdict(Counter), Counter()
 
         def batch_of(found: Iterable[tuple]) -> pa.RecordBatch:
-            columns = list(zip(*found)) or [()] * 5
-            kinds = (pa.string(), pa.bool_(), pa.int32(), pa.int64(), pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "backwards", "part", "words", "automaton"])
+            columns = list(zip(*found)) or [()] * 4
+            kinds = (pa.string(), pa.int32(), pa.int64(), pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "part", "words", "automaton"])
 
         for language, words in _by_language(batches):
             totals[language] += len(words.numbers)
@@ -231,31 +230,41 @@ def count_shards(texts: DataFrame, cells: np.ndarray, bits: int, parts: int) ->
                 yield from (batch_of(rows(*item)) for item in counts.items())
                 counts.clear()
         yield from (batch_of(rows(*item)) for item in counts.items())
-        yield batch_of((language, None, None, n, None) for language, n in totals.items())
+        yield batch_of((language, None, n, None) for language, n in totals.items())
 
     return texts.mapInArrow(run, _SHARDS)
 
 
-def frequent_sequences(shards: DataFrame, least: int) -> DataFrame:
-    """Sequences with at least ``least`` occurrences: ``lang``, ``backwards``, ``phrase`` and ``passed``.
+def _with_passed(key: tuple, automaton: CountAutomaton, step: int) -> pa.RecordBatch:
+    """An automaton's sequences, read forwards or backwards, with the counts passed on the way."""
+    phrases, passed = [], []
+    for gram, counts in automaton.grams():
+        phrases.append(b" ".join(gram[::step]))
+        passed.append(counts)
+    columns = [pa.array([key[0].as_py()] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(passed, pa.list_(pa.int64()))]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "passed"])
 
-    ``passed`` holds the counts of the sequence's first one, two, ... words, or, where it was
-    read backwards, of its last ones; the last entry is its own count.
-    """
+
+def frequent_sequences(shards: DataFrame, least: int) -> DataFrame:
+    """Sequences with at least ``least`` occurrences, and in ``passed`` the counts of their first one, two, ... words, up to their own."""
 
     def unite(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        language, backwards = key[0].as_py(), key[1].as_py()
-        found = united([pickle.loads(a) for batch in batches for a in batch.column("automaton").to_pylist()], least)
-        phrases, passed = [], []
-        for gram, counts in found.grams():
-            phrases.append(b" ".join(gram[::-1] if backwards else gram))
-            passed.append(counts)
-        columns = [pa.array([language] * len(phrases), pa.string()), pa.array([backwards] * len(phrases), pa.bool_()), pa.array(phrases, pa.binary()), pa.array(passed, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, names=["lang", "backwards", "phrase", "passed"])
+        yield _with_passed(key, united([pickle.loads(a) for batch in batches for a in batch.column("automaton").to_pylist()], least), 1)
+
+    grouped = shards.where(F.col("automaton").isNotNull()).groupBy("lang", "part")
+    return grouped.applyInArrow(unite, "lang string, phrase string, passed array<long>")
+
+
+def counted_endings(found: DataFrame, parts: int) -> DataFrame:
+    """The same sequences, with the counts of their last one, two, ... words."""
+
+    def turned(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (pair for batch in batches for pair in zip(batch.column("phrase").to_pylist(), batch.column("count").to_pylist()))
+        yield _with_passed(key, CountAutomaton(sorted((tuple(phrase.encode().split(b" ")[::-1]), count) for phrase, count in rows)), -1)
 
-    grouped = shards.where(F.col("automaton").isNotNull()).groupBy("lang", "backwards", "part")
-    found = grouped.applyInArrow(unite, "lang string, backwards boolean, phrase binary, passed array<long>")
-    return found.withColumn("phrase", F.col("phrase").cast("string"))
+    last = F.pmod(F.crc32(F.substring_index("phrase", " ", -1).cast("binary")), F.lit(parts))
+    rows = found.select("lang", "phrase", F.element_at("passed", -1).alias("count"), last.alias("part"))
+    return rows.groupBy("lang", "part").applyInArrow(turned, "lang string, phrase string, passed array<long>")
 
 
 def phrase_collocations(df: DataFrame, text: str = "text", language: str = "lang", least: int = 30, most: int = 2000, inside: int = 80) -> DataFrame:
@@ -275,12 +284,13 @@ def phrase_collocations(df: DataFrame, text: str = "text", language: str = "lang
     # About ten sequences fall into a cell; the table takes at most 32 MB.
     bits = min(max((size // 32).bit_length(), 16), 28)
     cells = frequent_cells(texts, least, bits)
-    shards = saved(count_shards(texts, cells, bits, max(16, size >> 28)), "phrase-counts")
+    parts = max(64, size >> 24)
+    shards = saved(count_shards(texts, cells, bits, parts), "phrase-counts")
     found = saved(frequent_sequences(shards, least), "frequent-sequences")
 
     sizes = F.size("passed")
-    ahead = found.where(~F.col("backwards") & (sizes > 1)).select("lang", "phrase", sizes.alias("size"), F.element_at("passed", -1).alias("a"), F.col("passed").alias("_first"))
-    back = found.where(F.col("backwards") & (sizes > 1)).select("lang", "phrase", F.col("passed").alias("_last"))
+    ahead = found.where(sizes > 1).select("lang", "phrase", sizes.alias("size"), F.element_at("passed", -1).alias("a"), F.col("passed").alias("_first"))
+    back = counted_endings(found, parts).where(sizes > 1).select("lang", "phrase", F.col("passed").alias("_last"))
     wide = "decimal(38,0)"
     cut = F.expr(
         f"""array_min(transform(sequence(1, size - 1), k -> named_struct(
