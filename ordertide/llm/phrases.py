@@ -31,7 +31,7 @@ from ordertide.llm.tables import read_table, saved, text_bytes
 LONGEST = 4
 CHUNK_BYTES = 6 << 20
 MOST_COUNTED = 250_000  # a task writes its counts once it holds so many sequences
-TABLE_PARTS = 64
+PART_BITS = 18  # the table is added up in parts of 2 ** 18 cells
 FULL = 255
 
 # Lower case for A-Z, a line break for marks that end a piece, a space for a tab.
@@ -151,29 +151,29 @@ def frequent_cells(texts: DataFrame, least: int, bits: int) -> np.ndarray:
 
     One bit per cell, packed.  Tasks only send the cells that they use.
     """
-    part_bits = bits - TABLE_PARTS.bit_length() + 1
+    parts = 1 << (bits - PART_BITS)
 
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _by_language(batches):
             cells = np.concatenate([(hashed(at) >> np.uint64(64 - bits)).astype(np.uint32) for at, hashed in words.places()])
             cells, counts = np.unique(cells, return_counts=True)
             counts = np.minimum(counts, FULL).astype(np.uint8)
-            cuts = np.searchsorted(cells, np.arange(TABLE_PARTS + 1, dtype=np.int64) << part_bits)
+            cuts = np.searchsorted(cells, np.arange(parts + 1, dtype=np.int64) << PART_BITS)
             spans = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
-            columns = [pa.array(range(TABLE_PARTS), pa.int32()), pa.array([cells[s].tobytes() for s in spans]), pa.array([counts[s].tobytes() for s in spans])]
+            columns = [pa.array(range(parts), pa.int32()), pa.array([cells[s].tobytes() for s in spans]), pa.array([counts[s].tobytes() for s in spans])]
             yield pa.RecordBatch.from_arrays(columns, names=["part", "cells", "counts"])
 
     def reached(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << part_bits, np.uint8)
+        table = np.zeros(1 << PART_BITS, np.uint8)
         for batch in batches:
             for cells, counts in zip(batch.column("cells").to_pylist(), batch.column("counts").to_pylist()):
-                cells = np.frombuffer(cells, np.uint32) & np.uint32((1 << part_bits) - 1)
+                cells = np.frombuffer(cells, np.uint32) & np.uint32((1 << PART_BITS) - 1)
                 table[cells] = np.minimum(table[cells] + np.frombuffer(counts, np.uint8).astype(np.int64), FULL)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(table >= least).tobytes()])], names=["part", "bits"])
 
-    parts = texts.mapInArrow(used, "part int, cells binary, counts binary").groupBy("part").applyInArrow(reached, "part int, bits binary")
-    out = np.zeros((TABLE_PARTS, (1 << part_bits) // 8), np.uint8)
-    for row in parts.collect():
+    table = texts.mapInArrow(used, "part int, cells binary, counts binary").groupBy("part").applyInArrow(reached, "part int, bits binary")
+    out = np.zeros((parts, (1 << PART_BITS) // 8), np.uint8)
+    for row in table.collect():
         out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return out.ravel()
 
@@ -282,7 +282,7 @@ def phrase_collocations(df: DataFrame, text: str = "text", language: str = "lang
     texts = df.select(F.coalesce(language, F.lit("und")).alias("lang"), F.col(text).alias("text")).where(F.col("text").isNotNull())
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # About ten sequences fall into a cell; the table takes at most 32 MB.
-    bits = min(max((size // 32).bit_length(), 16), 28)
+    bits = min(max((size // 32).bit_length(), PART_BITS), 28)
     cells = frequent_cells(texts, least, bits)
     parts = max(64, size >> 24)
     shards = saved(count_shards(texts, cells, bits, parts), "phrase-counts")
