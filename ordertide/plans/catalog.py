@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ordertide.plans import gold, lateness, layers, payments, quality, sales, topic, windows
+from ordertide.plans import gold, lateness, layers, payments, quality, repair, sales, topic, windows
 
 JOBS = {
     "store_daily_summary": sales.store_daily_summary,
@@ -46,6 +46,7 @@ JOBS = {
     "gold_enriched_order_lines": gold.gold_enriched_order_lines,
     "gold_enriched_fresh": gold.gold_enriched_fresh,
     "stale_dimension_lines": gold.stale_dimension_lines,
+    "repair_stale_enrichment": repair.repair_stale_enrichment,
     "gold_unpaid_orders": gold.gold_unpaid_orders,
     "payment_matches": gold.payment_matches,
     "unpaid_detection_delay": gold.unpaid_detection_delay,
