@@ -2,7 +2,7 @@
 functions, so they stay inside whole-stage code generation."""
 
 from ordertide.functions.money import line_amount
-from ordertide.functions.payload import decode_customer_order
+from ordertide.functions.payload import customer_order, with_parsed
 from ordertide.functions.time import (
     BUSINESS_OFFSET_SECONDS,
     event_time_reason,
@@ -15,7 +15,7 @@ from ordertide.functions.time import (
 
 __all__ = [
     "BUSINESS_OFFSET_SECONDS",
-    "decode_customer_order",
+    "customer_order",
     "event_time_reason",
     "line_amount",
     "local_date",
@@ -23,4 +23,5 @@ __all__ = [
     "millis_between",
     "parse_event_time",
     "seconds_between",
+    "with_parsed",
 ]

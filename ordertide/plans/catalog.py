@@ -62,6 +62,7 @@ JOBS = {
     "lateness_profile": lateness.lateness_profile,
     "lateness_by_channel": lateness.lateness_by_channel,
     "hop_latency": lateness.hop_latency,
+    "landing_backlog": lateness.landing_backlog,
     "customer_spend_daily": topic.customer_spend_daily,
     "customer_record_duplicates": topic.customer_record_duplicates,
     "top_customers_per_window": topic.top_customers_per_window,

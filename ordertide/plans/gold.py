@@ -20,7 +20,7 @@ from ordertide.operators.dedup import READ_ORDER, first_copy
 from ordertide.operators.lines import explode_lines, has_lines, lines_revenue, lines_units
 from ordertide.operators.runs import first_run_reaching
 from ordertide.operators.cutoff import attach, combine_min, is_late, run_cutoffs
-from ordertide.operators.windows import keep_final_windows, with_window
+from ordertide.operators.windows import keep_final_windows, sliding_totals, with_window
 from ordertide.plans import common
 from ordertide.sources import tables
 
@@ -59,9 +59,9 @@ def counted_orders(spark: SparkSession, data_dir: str, delay_seconds: int = DELA
     return first.withColumn("late", is_late("event_time", "wm_before"))
 
 
-def _store_windows(counted: DataFrame, length: str, slide: str | None) -> DataFrame:
+def _tumbling(counted: DataFrame) -> DataFrame:
     on_time = counted.where(~F.col("late")).select("order_id", "store_id", "event_time", "revenue", "units", "final_wm")
-    win = keep_final_windows(with_window(on_time, "event_time", length, slide))
+    win = keep_final_windows(with_window(on_time, "event_time", "1 minute"))
     return win.groupBy("window_start", "window_end", "store_id").agg(
         F.sum("revenue").alias("revenue"),
         F.count(F.lit(1)).alias("order_count"),
@@ -69,22 +69,27 @@ def _store_windows(counted: DataFrame, length: str, slide: str | None) -> DataFr
     )
 
 
+def _sliding(counted: DataFrame) -> DataFrame:
+    sums = {"revenue": F.col("revenue"), "order_count": F.lit(1), "units": F.col("units")}
+    return sliding_totals(counted.where(~F.col("late")), "event_time", 120, 30, ["store_id"], sums)
+
+
 def gold_store_revenue_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and units per outlet per emitted 1-minute window."""
-    return _store_windows(counted_orders(spark, data_dir), "1 minute", None)
+    return _tumbling(counted_orders(spark, data_dir))
 
 
 def gold_store_revenue_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and units per outlet per emitted 2-minute window sliding by 30 seconds."""
-    return _store_windows(counted_orders(spark, data_dir), "2 minutes", "30 seconds")
+    return _sliding(counted_orders(spark, data_dir))
 
 
 def sliding_overcount_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per outlet: sliding revenue over tumbling revenue (near 4 for 2 min / 30 s)."""
     counted = counted_orders(spark, data_dir)
     zero = F.lit(0).cast("decimal(38,2)")
-    sliding = _store_windows(counted, "2 minutes", "30 seconds").groupBy("store_id").agg(F.sum("revenue").alias("sliding_revenue"))
-    tumbling = _store_windows(counted, "1 minute", None).groupBy("store_id").agg(F.sum("revenue").alias("tumbling_revenue"))
+    sliding = _sliding(counted).groupBy("store_id").agg(F.sum("revenue").alias("sliding_revenue"))
+    tumbling = _tumbling(counted).groupBy("store_id").agg(F.sum("revenue").alias("tumbling_revenue"))
     # Grouped together, not joined, so that orders without an outlet are one row too.
     both = sliding.unionByName(tumbling, allowMissingColumns=True).groupBy("store_id").agg(
         *[F.coalesce(F.sum(c), zero).cast("decimal(38,2)").alias(c) for c in ("sliding_revenue", "tumbling_revenue")]

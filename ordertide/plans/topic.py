@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.functions.payload import decode_customer_order
+from ordertide.functions.payload import customer_order, with_parsed
 from ordertide.functions.time import local_date
 from ordertide.operators.runs import assign_runs
 from ordertide.operators.topk import top_n
 from ordertide.operators.cutoff import attach, run_cutoffs
-from ordertide.operators.windows import keep_final_windows, keep_open_windows, with_window
+from ordertide.operators.windows import sliding_totals, with_window
 from ordertide.plans import common
 from ordertide.plans.layers import decode_topic
 from ordertide.sources import tables
@@ -46,8 +46,8 @@ def customer_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_record_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids carried by more than one record, with every copy's position."""
     recs = tables.topic_records(spark, data_dir)
-    keyed = recs.select(
-        decode_customer_order("value")["order_id"].alias("order_id"),
+    keyed = with_parsed(recs).select(
+        customer_order()["order_id"].alias("order_id"),
         (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("_pos"),
         "value",
     ).where(F.col("order_id").isNotNull())
@@ -79,22 +79,20 @@ def approx_distinct_customers_by_window(spark: SparkSession, data_dir: str, rsd:
     )
 
 
-def _customer_windows(spark: SparkSession, data_dir: str, length: str, slide: str | None) -> DataFrame:
+def _customer_windows(spark: SparkSession, data_dir: str, slide_s: int) -> DataFrame:
     d = decoded(spark, data_dir).where(F.col("order_ts").isNotNull())
     d = assign_runs(d, "kafka_ts", common.runs(spark, data_dir)).where(F.col("run_id").isNotNull())
     marks = run_cutoffs(d, common.runs(spark, data_dir), "event_time", TOPIC_DELAY_SECONDS)
     tagged = attach(d.select("customer", "amount", "event_time", "run_id"), marks, cols=("wm_before", "final_wm"))
-    win = keep_final_windows(keep_open_windows(with_window(tagged, "event_time", length, slide)))
-    return win.groupBy("window_start", "window_end", "customer").agg(
-        F.count(F.lit(1)).alias("order_count"), F.sum("amount").alias("total_amount")
-    )
+    sums = {"order_count": F.lit(1), "total_amount": F.col("amount")}
+    return sliding_totals(tagged, "event_time", 60, slide_s, ["customer"], sums, wm_col="wm_before")
 
 
 def customer_spend_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and spend per customer per emitted 1-minute window, 30-second cutoff."""
-    return _customer_windows(spark, data_dir, "1 minute", None)
+    return _customer_windows(spark, data_dir, 60)
 
 
 def customer_spend_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and spend per customer per emitted 1-minute window sliding by 30 seconds."""
-    return _customer_windows(spark, data_dir, "1 minute", "30 seconds")
+    return _customer_windows(spark, data_dir, 30)

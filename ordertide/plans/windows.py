@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordertide.operators.broadcast import small
 from ordertide.operators.cutoff import attach, run_cutoffs
-from ordertide.operators.windows import keep_final_windows, keep_open_windows, with_window
+from ordertide.operators.windows import sliding_totals, with_window
 from ordertide.plans import common
 from ordertide.sources import tables
 from ordertide.operators.dedup import READ_ORDER
@@ -44,24 +44,23 @@ def running_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cumulative_per_run(spark, data_dir, per_run, "distinct_orders")
 
 
-def _order_totals(spark: SparkSession, data_dir: str, slide: str | None) -> DataFrame:
+def _order_totals(spark: SparkSession, data_dir: str, slide_s: int) -> DataFrame:
     rows = common.read_orders(spark, data_dir, cols=["order_total"]).where(F.col("event_time").isNotNull())
     marks = run_cutoffs(rows, common.runs(spark, data_dir), "event_time", TOTALS_DELAY_SECONDS)
     tagged = attach(rows.select("order_total", "event_time", "run_id"), marks, cols=("wm_before", "final_wm"))
-    win = keep_final_windows(keep_open_windows(with_window(tagged, "event_time", "10 minutes", slide)))
-    return win.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("order_count"), F.sum("order_total").cast("decimal(38,2)").alias("total_amount")
-    )
+    sums = {"order_count": F.lit(1), "total_amount": F.col("order_total")}
+    totals = sliding_totals(tagged, "event_time", 600, slide_s, [], sums, wm_col="wm_before")
+    return totals.withColumn("total_amount", F.col("total_amount").cast("decimal(38,2)"))
 
 
 def tumbling_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and total per emitted 10-minute window, 5-minute cutoff."""
-    return _order_totals(spark, data_dir, None)
+    return _order_totals(spark, data_dir, 600)
 
 
 def sliding_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and total per emitted 10-minute window sliding by 5 minutes."""
-    return _order_totals(spark, data_dir, "5 minutes")
+    return _order_totals(spark, data_dir, 300)
 
 
 def window_results_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ordertide.functions.payload import decode_customer_order
+from ordertide.functions.payload import customer_order, with_parsed
 from ordertide.operators.asof import interval_lookup
 from ordertide.operators.runs import successful_runs
 from ordertide.plans import gold, layers, sales, windows
@@ -89,5 +89,5 @@ def test_payload_fields_of_another_type_and_values_of_several_objects_are_null(s
         None: (None,) * 4,
     }
     df = spark.createDataFrame([(k, None if k is None else k.encode()) for k in cases], "text string, value binary")
-    got = {r.text: tuple(r.d) for r in df.select("text", decode_customer_order("value").alias("d")).collect()}
+    got = {r[0]: tuple(r)[1:] for r in with_parsed(df).select("text", *customer_order().values()).collect()}
     assert got == cases

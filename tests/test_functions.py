@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ordertide.functions import decode_customer_order, event_time_reason, line_amount, local_date, local_hour_start, parse_event_time
+from ordertide.functions import customer_order, event_time_reason, line_amount, local_date, local_hour_start, parse_event_time, with_parsed
 
 
 def test_event_time_text_is_parsed_strictly(spark):
@@ -49,7 +49,7 @@ def test_topic_payload_decoding_nulls_bad_fields_and_broken_values(spark):
         b'{"order_id": "K4"} trailing',
     ]
     df = spark.createDataFrame([(v,) for v in values], "value binary")
-    got = df.select(decode_customer_order("value").alias("d")).select("d.*").collect()
+    got = with_parsed(df).select(*[c.alias(n) for n, c in customer_order().items()]).collect()
     assert tuple(got[0]) == ("K1", "C-1", 12.5, 1789353001860)
     assert tuple(got[1]) == ("K2", "C-2", 3.0, None)
     assert tuple(got[2]) == (None, None, None, None)
