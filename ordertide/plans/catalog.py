@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ordertide.plans import gold, lateness, layers, payments, quality, repair, sales, topic, windows
+from ordertide.plans import gold, lateness, layers, payments, progress, quality, repair, sales, topic, windows
 
 JOBS = {
     "store_daily_summary": sales.store_daily_summary,
@@ -63,6 +63,8 @@ JOBS = {
     "lateness_by_channel": lateness.lateness_by_channel,
     "hop_latency": lateness.hop_latency,
     "landing_backlog": lateness.landing_backlog,
+    "scheduled_ingest": progress.scheduled_ingest,
+    "outlet_board": progress.outlet_board,
     "customer_spend_daily": topic.customer_spend_daily,
     "customer_record_duplicates": topic.customer_record_duplicates,
     "top_customers_per_window": topic.top_customers_per_window,

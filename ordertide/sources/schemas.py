@@ -112,3 +112,23 @@ TABLE_SCHEMAS = {
     "menu": MENU,
     "job_runs": JOB_RUNS,
 }
+
+
+def _columns(**kinds: str) -> T.StructType:
+    out = T.StructType()
+    for name, kind in kinds.items():
+        out.add(name, kind)
+    return out
+
+
+# Orders as the revenue windows count them, with the cutoff in force when they were read.
+COUNTED_ORDERS = _columns(
+    order_id="string", store_id="string", event_time="timestamp", order_date="date", run_id="long", cutoff="timestamp", behind_s="double",
+    revenue="decimal(38,2)", units="long", file_name="string", kafka_partition="integer", kafka_offset="long",
+)
+
+# Totals per outlet.
+BOARD = _columns(store_id="string", orders="long", revenue="decimal(38,2)", last_order_time="timestamp")
+
+# What a run took and wrote, per stream.
+RUN_LEDGER = _columns(run_id="long", stream="string", rows_in="long", rows_written="long", event_limit="timestamp", late_rows="long")
