@@ -63,6 +63,7 @@ JOBS = {
     "lateness_by_channel": lateness.lateness_by_channel,
     "hop_latency": lateness.hop_latency,
     "landing_backlog": lateness.landing_backlog,
+    "delay_for_loss": lateness.delay_for_loss,
     "scheduled_ingest": progress.scheduled_ingest,
     "outlet_board": progress.outlet_board,
     "customer_spend_daily": topic.customer_spend_daily,

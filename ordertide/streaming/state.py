@@ -41,18 +41,20 @@ def _first_alert(times_us: list, n: int, span_us: int):
     return None
 
 
-def repeated_failures(failed: DataFrame, n: int = 3, within: str = "10 minutes", delay: str = "30 minutes") -> DataFrame:
+def repeated_failures(failed: DataFrame, n: int = 3, within: str = "10 minutes", delay: str = "30 minutes", remember: str = "1 day") -> DataFrame:
     """Alert once per order with ``n`` failed attempts within ``within``, in any arrival order.
 
     ``failed`` has ``order_id``, ``payment_id`` and ``event_time`` of failed
     attempts.  Failure times are kept per order in state, evaluated in event
     time order and counted once per payment id.  They are dropped when the
-    cutoff passes the newest failure plus the span; of an order that has had
-    its alert only that fact is kept, so a later burst doesn't alert again.  Spark drops input rows
-    that arrive behind the cutoff before they reach the state function, so
-    ``delay`` is the lateness the detector tolerates.
+    cutoff passes the newest failure plus the span.  Of an order that has had its
+    alert only that fact is kept, until the cutoff passes its latest failure by
+    ``remember``; a burst within that time doesn't alert again.  So the state is
+    bounded by the orders of that time.  Spark drops input rows that arrive behind
+    the cutoff before they reach the state function, so ``delay`` is the lateness
+    the detector tolerates.
     """
-    span_us = int(pd.Timedelta(within).total_seconds() * 1_000_000)
+    span_us, remember_us = (int(pd.Timedelta(t).total_seconds() * 1_000_000) for t in (within, remember))
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -61,7 +63,14 @@ def repeated_failures(failed: DataFrame, n: int = 3, within: str = "10 minutes",
         times, ids, alerted = ([], [], False)
         if state.exists:
             times, ids, alerted = list(state.get[0]), list(state.get[1]), bool(state.get[2])
+
+        def keep(times: list, ids: list, alerted: bool, until_us: int) -> None:
+            state.update((times, ids, alerted))
+            state.setTimeoutTimestamp(max(until_us // 1000, state.getCurrentWatermarkMs() + 1))
+
         if alerted:
+            latest = max([*times, *(int(pd.Timestamp(t).value // 1000) for b in batches for t in b["event_time"])])
+            keep([latest], [], True, latest + remember_us)
             return
         seen = set(ids)
         for b in batches:
@@ -73,12 +82,10 @@ def repeated_failures(failed: DataFrame, n: int = 3, within: str = "10 minutes",
                 times.append(int(pd.Timestamp(ts).value // 1000))
         hit = _first_alert(times, n, span_us)
         if hit is not None:
-            state.update(([], [], True))  # without a timeout, so it stays
+            keep([max(times)], [], True, max(times) + remember_us)
             yield pd.DataFrame([(key[0], pd.Timestamp(hit[0] * 1000), int(hit[1]))], columns=["order_id", "alert_time", "failures_in_span"])
             return
-        state.update((times, ids, False))
-        expiry_ms = max(times) // 1000 + span_us // 1000
-        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
+        keep(times, ids, False, max(times) + span_us)
 
     return (
         failed.withWatermark("event_time", delay)

@@ -118,7 +118,7 @@ def test_approx_quantiles_within_one_percent_rank(spark):
 
 def test_repeated_failure_stream_alerts_once(spark, tmp_path):
     from ordertide.streaming.runner import run_pass
-    from ordertide.streaming.state import repeated_failures
+    from ordertide.streaming.state import repeated_failures, state_row_count
     from ordertide.sources.landing import write_batch
     from pyspark.sql import types as T
 
@@ -135,6 +135,8 @@ def test_repeated_failure_stream_alerts_once(spark, tmp_path):
         [("Z", "z2", base + dt.timedelta(minutes=61))],
         # A's state has passed its time by now; a second burst is no second alert
         [("A", f"a{i}", base + dt.timedelta(minutes=60 + i)) for i in range(4, 8)],
+        [("Z", "z3", base + dt.timedelta(days=3))],
+        [("Z", "z4", base + dt.timedelta(days=3, minutes=1))],
     ]
     landing, out, ckpt = (str(tmp_path / x) for x in ("land", "out", "ckpt"))
     os.makedirs(landing)
@@ -144,6 +146,7 @@ def test_repeated_failure_stream_alerts_once(spark, tmp_path):
     alerts = spark.read.parquet(out).collect()
     assert [(a.order_id, a.failures_in_span) for a in alerts] == [("A", 3)]
     assert alerts[0].alert_time == base + dt.timedelta(minutes=9)
+    assert state_row_count(spark, ckpt) == 1  # only Z is remembered
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
