@@ -26,14 +26,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.tables import read_table, saved, text_bytes
+from ordertide.llm.tables import read_table, saved, saved_result, text_bytes
 
 WORDS = 5
 SHARE = 80  # per cent
 OFTEN = 5  # tokens of 2**OFTEN texts or more are frequent
 CELLS = 1 << 22  # how frequent tokens are is kept by hash in a table of this size
-COUNTED = 4_000_000  # tokens that are counted before their counts are passed on
-MOST_WORDS = 1_000_000
+COUNTED = 2_000_000  # tokens that are counted before their counts are passed on
+MOST_WORDS = 200_000  # words whose hashes a task remembers, some 30 MB
 FACTORS = np.random.default_rng(11).integers(0, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -264,9 +264,10 @@ def linked_sets(docs: DataFrame, rows: DataFrame, levels: np.ndarray) -> DataFra
     labelled = places.filter("size > 2").join(first, F.col("set") == F.col("id"), "left").select("key", "leader", "set", label)
     open_keys = labelled.groupBy("key").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).filter("_low < _high").select("key")
     members = labelled.join(open_keys, "key").select("leader", "set", "label").distinct()
-    members = saved(members.join(sets.select("set", "n", F.col("tokens").alias("_a")), "set"), "open-groups")
+    members = saved(members.join(sets.select("set", "n"), "set"), "open-groups")
     least = members.groupBy("leader").agg(F.min("n").alias("least"))
-    compared = members.join(least, "leader").join(sets.select(F.col("set").alias("leader"), F.col("tokens").alias("_b")), "leader")
+    compared = members.join(least, "leader").join(sets.select("set", F.col("tokens").alias("_a")), "set")
+    compared = compared.join(sets.select(F.col("set").alias("leader"), F.col("tokens").alias("_b")), "leader")
     apart = saved(differences(compared.select("leader", "set", "label", "least", "_a", "_b"), levels), "differences")
     one = apart.filter("NOT near").select("leader", "token", *(F.col(c).alias(f"{c}_a") for c in ("set", "label", "n", "m", "at")))
     other = apart.select("leader", "token", *(F.col(c).alias(f"{c}_b") for c in ("set", "label", "n", "m", "at")))
@@ -299,7 +300,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     levels = token_levels(source)
     rows = saved(indexed(source, levels), "document-keys")
-    labels = linked_sets(source, rows, levels)
+    labels = saved_result(lambda: linked_sets(source, rows, levels), "linked-sets")
     rows = saved(rows.join(labels, F.col("set") == F.col("id"), "left").select("doc_id", "n_shingles", F.coalesce("label", "set").alias("label")), "document-labels")
     least = rows.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     own: Column = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))

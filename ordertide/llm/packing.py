@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from ordertide.llm.tables import read_table, text_bytes
 
 ID_BYTES = 4
-MOST_WORDS = 500_000
+MOST_WORDS = 200_000  # words whose ids a worker remembers, some 40 MB
+BLOCK_BYTES = 4 << 20  # text whose new words are encoded together
 _tokenizers: dict[int, "WordIds"] = {}
 
 
@@ -38,17 +39,25 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text; the new words of many texts are encoded in one call."""
+        block, size = [], 0
+        for text in texts:
+            block.append(text.split())
+            size += len(text)
+            if size >= BLOCK_BYTES:
+                yield from self._encoded(block)
+                block, size = [], 0
+        yield from self._encoded(block)
+
+    def _encoded(self, block: list[list[bytes]]) -> Iterator[bytes]:
         if len(self) > MOST_WORDS:
             self.clear()
-        out = []
-        for text in texts:
-            words = text.split()
-            if new := [w for w in set(words) if w not in self]:
-                found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-                self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            out.append(b"".join(map(self.__getitem__, words)))
-        return out
+        new = list(set().union(*block).difference(self))
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        for words in block:
+            yield b"".join(map(self.__getitem__, words))
 
 
 def word_ids(definition: str) -> WordIds:

@@ -17,18 +17,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.tables import read_table, saved, text_bytes
+from ordertide.llm.tables import read_table, saved, saved_result, text_bytes
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 CODES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)  # a random number for each byte
 PLACE_BITS = np.uint64(20)
 CHUNK = 1 << 19  # bytes that are sorted at once
 MOST_KINDS = 8000  # different segments with one anchor that are sorted together
-CODE = 8  # bytes that stand for a word where texts are compared by words
-MOST_WORDS = 500_000
+CODE = 5  # bytes that stand for a word where texts are compared by words
+MOST_WORDS = 200_000  # words whose codes a task remembers
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -235,7 +235,7 @@ class WordCodes(dict):
     """A hash of ``CODE`` bytes for each word."""
 
     def __missing__(self, word: bytes) -> bytes:
-        self[word] = value = xxhash.xxh64_digest(word)
+        self[word] = value = xxhash.xxh64_digest(word)[:CODE]
         return value
 
 
@@ -292,7 +292,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, words
     content = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(*others, content.alias("_text"), F.xxhash64(*others, content).alias("_key"), F.xxhash64(content).alias("_key2"))
     compared = keyed.select(*KEY, "_text")
-    spans = repeated_spans(coded_words(compared), length * CODE) if words else repeated_spans(compared, length)
+    searched = (coded_words(compared), length * CODE) if words else (compared, length)
+    spans = saved_result(lambda: repeated_spans(*searched), "repeated-spans")
     by_text = spans.distinct().groupBy(*KEY).agg(F.collect_list(F.struct("from", "to")).alias("_spans"))
     both = keyed.join(by_text, KEY, "left").select(*others, "_text", "_spans")
     schema = both.select(*others, F.lit(None).cast("array<struct<start:bigint,end:bigint>>").alias("spans"), F.lit(None).cast("binary").alias("kept")).schema
@@ -310,10 +311,27 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, words
     return both.mapInArrow(run, schema)
 
 
-def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document repeats elsewhere in passages of 400 bytes or more."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return remove_repeats(docs).select(
-        "doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+def covered(spans: str) -> Column:
+    """How many bytes lie in a list of spans."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+
+
+def document_repeats(spark: SparkSession, folder: str, passage_words: int = 51) -> DataFrame:
+    """How much of each document repeats elsewhere: in strings of 400 bytes or more, and in passages of over fifty words."""
+    content = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.xxhash64(content).alias("_a"), F.crc32(content.cast("binary")).alias("_b"))
+
+    def in_passages() -> DataFrame:
+        found = remove_repeats(docs.drop("doc_id"), length=passage_words, words=True)
+        return found.where(F.size("spans") > 0).select("_a", "_b", covered("spans").alias("n_in_passages")).dropDuplicates(["_a", "_b"])
+
+    passages = saved_result(in_passages, "repeated-passages")
+    removed = covered("spans")
+    return remove_repeats(docs).join(passages, ["_a", "_b"], "left").select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        F.coalesce("n_in_passages", F.lit(0)).cast("long").alias("n_in_passages"),
     )

@@ -6,39 +6,50 @@ Intermediate results are written as Parquet below the folder that
 
 from __future__ import annotations
 
-import tempfile
-import uuid
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertide.sources.workspace import new_folder
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate tables; a fresh local one only where none is set and Spark runs locally."""
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
-    if not folder:
-        if not sc.master.startswith("local["):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ordertide-"))
-        folder = sc.getCheckpointDir()
-    return folder
+_passing: list[list[str]] = []  # folders of tables that go at the end of the innermost step
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared folder and return the written table."""
-    path = f"{shared_folder(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, label)
+    if _passing:
+        _passing[-1].append(path)
     df.write.parquet(path)
     # Spark drops the shuffle files of a finished step once its plan is collected as garbage.
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_result(make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Write what ``make`` returns, then delete the tables that it saved on the way."""
+    _passing.append([])
+    try:
+        result = make()
+        own = _passing.pop()
+    except BaseException:
+        _passing.pop()
+        raise
+    result = saved(result, label)
+    jvm, conf = result.sparkSession.sparkContext._jvm, result.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    for path in own:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
+    return result
+
+
 def text_bytes(batch: pa.RecordBatch, column: str) -> list[bytes]:
     """The UTF-8 bytes of a text column; null gives no bytes."""
     return [v or b"" for v in batch.column(column).cast(pa.binary()).to_pylist()]

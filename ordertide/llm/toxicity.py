@@ -24,7 +24,7 @@ from ordertide.llm.tables import read_table, text_bytes, with_columns
 
 BUCKETS = 1 << 16  # n-grams share vectors by hash
 PASSAGE = 4  # words
-MOST_WORDS = 500_000
+MOST_WORDS = 200_000  # words whose scores a task remembers
 WORD_BYTES = 32  # a longer run without white space is read in parts of this size
 
 
@@ -138,12 +138,12 @@ def train(texts: list[bytes], labels: list[int], size: int = 8, epochs: int = 20
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[list[bytes], list[int]]:
     """Texts and labels of at most ``most`` documents of each label, chosen by a hash of the id.
 
-    Takes (doc_id, text) and (doc_id, toxic).
+    Takes (doc_id, text) and (doc_id, toxic).  Of rows with one id, the smallest text counts.
     """
     once = labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = [once.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for kind in (0, 1)]
     # At most 2 * most ids and labels, so the sample is small enough to broadcast.
-    rows = docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic").toArrow()
+    rows = docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic")).toArrow()
     found = sorted(zip([t.encode() for t in rows["text"].fill_null("").to_pylist()], rows["toxic"].to_pylist()))
     return [t for t, _ in found], [k for _, k in found]
 

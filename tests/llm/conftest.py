@@ -1,6 +1,6 @@
 import pytest
 
-from ordertide.llm.tables import shared_folder
+from ordertide.sources.workspace import shared_folder
 
 
 @pytest.fixture(scope="session", autouse=True)
