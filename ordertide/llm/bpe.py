@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.tables import read_table
+from ordertide.llm.tables import read_table, sliced
 
 # How texts fall into pre-tokens: contractions, words, numbers, marks and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -157,7 +157,7 @@ def encode(df: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(content.value, split)
-        for batch in batches:
+        for batch in sliced(batches):
             found = [own.encode(t) if t else b"" for t in batch.column(text).to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), _lists(found, 4, pa.int32())], names=[*others, ids])
 
@@ -176,7 +176,7 @@ def decode(df: DataFrame, ranks_file: str, ids: str = "ids", out: str = "decoded
         for token, rank in ranks.items():
             tokens[rank] = token
         tokens = pa.array(tokens, pa.large_binary())
-        for batch in batches:
+        for batch in sliced(batches):
             lists = batch.column(ids)
             # The bytes of all tokens in turn are those of the texts in turn.
             joined = tokens.take(lists.flatten())

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.tables import read_table, saved, saved_result, text_bytes
+from ordertide.llm.tables import read_table, saved, saved_result, sliced, text_bytes
 
 WORDS = 5
 SHARE = 80  # per cent
@@ -131,7 +131,7 @@ def token_levels(docs: DataFrame) -> np.ndarray:
             tokens, n = np.unique(np.concatenate([*sets.values(), np.zeros(0, np.uint64)]), return_counts=True)
             return pa.RecordBatch.from_arrays([long_array(tokens[n > 1]), pa.array(n[n > 1], pa.int64())], names=["token", "n"])
 
-        for batch in batches:
+        for batch in sliced(batches):
             for text in text_bytes(batch, "_text"):
                 tokens = hashes.shingles(text)
                 sets[set_id(tokens)] = tokens
@@ -183,7 +183,7 @@ def indexed(docs: DataFrame, levels: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in sliced(batches):
             texts = text_bytes(batch, "_text")
             found = [hashes.shingles(t) for t in texts]
             keys = [index_keys(s, shared.value) if len(s) else (s, 0, 0.0) for s in found]
@@ -206,7 +206,7 @@ def whole_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in sliced(batches):
             chosen = [t for t in text_bytes(batch, "_text") if marked.value[text_id(t) & (CELLS - 1)]]
             found = {set_id(s): s for s in map(hashes.shingles, chosen)}
             profiles = [np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.int32) for s in found.values()]
@@ -227,7 +227,7 @@ def differences(members: DataFrame, levels: np.ndarray) -> DataFrame:
     shared = members.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             for i in range(len(batch)):
                 leader, own = (batch.column(c)[i].values.to_numpy().view(np.uint64) for c in ("_b", "_a"))
                 added, _ = rare_first(np.setdiff1d(own, leader, assume_unique=True), shared.value)

@@ -18,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.tables import read_table, text_bytes
+from ordertide.llm.tables import read_table, sliced, text_bytes
 
 ID_BYTES = 4
-MOST_WORDS = 200_000  # words whose ids a worker remembers, some 40 MB
+MOST_WORDS = 400_000  # words whose ids a task remembers, some 80 MB
 BLOCK_BYTES = 4 << 20  # text whose new words are encoded together
 _tokenizers: dict[int, "WordIds"] = {}
 
@@ -61,12 +61,13 @@ class WordIds(dict):
 
 
 def word_ids(definition: str) -> WordIds:
-    """The encoder of a tokenizer definition, kept for later tasks of the same worker."""
+    """The encoder of a tokenizer definition, kept for later tasks of the same worker, without the words of earlier ones."""
     key = hash(definition)
     if key not in _tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _tokenizers.clear()
         _tokenizers[key] = WordIds(definition)
+    _tokenizers[key].clear()
     return _tokenizers[key]
 
 
@@ -175,7 +176,7 @@ def pack(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str
             ]
             return pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-        for batch in batches:
+        for batch in sliced(batches):
             kind = batch.schema.field("doc_id").type
             names = batch.column("doc_id").to_pylist()
             placed = []
@@ -186,6 +187,7 @@ def pack(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str
             yield rows(placed)
             used = {p[0] for pieces in packer.open.values() for p in pieces}
             waiting = {k: v for k, v in waiting.items() if k in used}
+        encoder.clear()
         if count:
             yield rows(list(packer.finish()))
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.tables import read_table, saved, text_bytes, with_columns
+from ordertide.llm.tables import read_table, saved, sliced, text_bytes, with_columns
 
 SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
@@ -72,7 +72,7 @@ def measured(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """The columns ``keys`` of every row, and the measures of its text (null text: as empty)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = [measure(t) for t in text_bytes(batch, text)]
             columns = list(zip(*rows)) or [()] * len(MEASURES)
             yield with_columns(batch, keys, {m: pa.array(c, pa.int64()) for m, c in zip(MEASURES, columns)})

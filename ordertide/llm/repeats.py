@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.tables import read_table, saved, saved_result, text_bytes
+from ordertide.llm.tables import read_table, saved, saved_result, sliced, text_bytes
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 CODES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)  # a random number for each byte
@@ -168,7 +168,7 @@ def _segment_rows(docs: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Hashes()
-        for batch in batches:
+        for batch in sliced(batches):
             found = [segments(t, length, hashes) for t in text_bytes(batch, "_text")]
             rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
             anchor, content, start, count = (np.concatenate(c) for c in zip(*found)) if found else segments(b"", length, hashes)
@@ -244,7 +244,7 @@ def coded_words(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
-        for batch in batches:
+        for batch in sliced(batches):
             if len(codes) > MOST_WORDS:
                 codes.clear()
             texts = [b"".join(map(codes.__getitem__, t.split())) for t in text_bytes(batch, "_text")]
@@ -300,7 +300,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, words
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             found = []
             for t, own in zip(text_bytes(batch, "_text"), batch.column("_spans").to_pylist()):
                 own = [(s["from"], s["to"]) for s in own or ()]

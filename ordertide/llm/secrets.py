@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.tables import read_table, saved
+from ordertide.llm.tables import read_table, saved, sliced
 
 # Kinds of spans, in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "opaque"]
@@ -62,7 +62,7 @@ def scanned(docs: DataFrame, text: str, name: str) -> DataFrame:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("rank", pa.int32()), ("end", pa.int64()), ("digest", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             spans = [
                 [(a, k, b, xxhash.xxh64_intdigest(v) - (1 << 63)) for a, k, b, v in candidates(t or "")]
                 for t in batch.column(text).to_pylist()

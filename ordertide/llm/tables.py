@@ -6,7 +6,7 @@ Intermediate results are written as Parquet below the folder that
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +50,13 @@ def saved_result(make: Callable[[], DataFrame], label: str) -> DataFrame:
     return result
 
 
+def sliced(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of some megabytes, so that what a task makes of a batch stays small."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most // max(batch.nbytes, 1))
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def text_bytes(batch: pa.RecordBatch, column: str) -> list[bytes]:
     """The UTF-8 bytes of a text column; null gives no bytes."""
     return [v or b"" for v in batch.column(column).cast(pa.binary()).to_pylist()]

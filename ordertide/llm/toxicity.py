@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.tables import read_table, text_bytes, with_columns
+from ordertide.llm.tables import read_table, sliced, text_bytes, with_columns
 
 BUCKETS = 1 << 16  # n-grams share vectors by hash
 PASSAGE = 4  # words
@@ -159,7 +159,7 @@ def score_toxicity(docs: DataFrame, model: Broadcast, text: str = "text", score:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordScores(model.value)
-        for batch in batches:
+        for batch in sliced(batches):
             yield with_columns(batch, names, {score: pa.array(map(words.score, text_bytes(batch, text)), pa.float64())})
 
     return docs.mapInArrow(run, docs.withColumn(score, F.lit(None).cast("double")).schema)
