@@ -22,7 +22,8 @@ from ordertide.llm.tables import read_table, sliced, text_bytes
 
 ID_BYTES = 4
 MOST_WORDS = 400_000  # words whose ids a task remembers, some 80 MB
-BLOCK_BYTES = 4 << 20  # text whose new words are encoded together
+BLOCK_BYTES = 4 << 20  # text whose new words are looked up together
+ENCODED = 10_000  # words in one call of the tokenizer
 _tokenizers: dict[int, "WordIds"] = {}
 
 
@@ -54,8 +55,9 @@ class WordIds(dict):
         if len(self) > MOST_WORDS:
             self.clear()
         new = list(set().union(*block).difference(self))
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        for part in (new[i : i + ENCODED] for i in range(0, len(new), ENCODED)):
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
+            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
         for words in block:
             yield b"".join(map(self.__getitem__, words))
 

@@ -6,6 +6,7 @@ Intermediate results are written as Parquet below the folder that
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -50,11 +51,24 @@ def saved_result(make: Callable[[], DataFrame], label: str) -> DataFrame:
     return result
 
 
+def release_memory() -> None:
+    """Give memory that is free, but still held by this worker, back to the system."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+        trim(0)
+
+
 def sliced(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of some megabytes, so that what a task makes of a batch stays small."""
+    """The same rows in batches of some megabytes, so that what a task makes of a batch stays small.
+
+    Spark keeps its Python workers for later tasks, which often belong to other steps, so
+    memory is released before and after.
+    """
+    release_memory()
     for batch in batches:
         rows = max(1, batch.num_rows * most // max(batch.nbytes, 1))
         yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+    release_memory()
 
 
 def text_bytes(batch: pa.RecordBatch, column: str) -> list[bytes]:
