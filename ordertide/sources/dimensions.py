@@ -14,11 +14,6 @@ def load_dimension(spark: SparkSession, path: str, schema: T.StructType, fmt: st
     return reader.format(fmt).load(path)
 
 
-def write_dimension(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace a dimension table.  Dimensions are small and fixed in size."""
-    df.coalesce(1).write.mode("overwrite").format(fmt).save(path)
-
-
 def overwrite_dates(df: DataFrame, path: str, date_col: str = "order_date") -> None:
     """Write ``df`` partitioned by ``date_col``, replacing only the dates it contains.
 
