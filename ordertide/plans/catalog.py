@@ -13,6 +13,9 @@ JOBS = {
     "channel_pivot_by_store": sales.channel_pivot_by_store,
     "item_spikes": sales.item_spikes,
     "burst_peak_comparison": sales.burst_peak_comparison,
+    "items_bought_together": sales.items_bought_together,
+    "enriched_category_revenue_fresh": sales.enriched_category_revenue_fresh,
+    "outlet_settlement": payments.outlet_settlement,
     "payment_method_mismatch": payments.payment_method_mismatch,
     "order_total_mismatch": payments.order_total_mismatch,
     "payment_amount_mismatch": payments.payment_amount_mismatch,

@@ -126,7 +126,7 @@ def order_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = (
         tables.order_landing(spark, data_dir)
-        .select("order_id", "order_ts", "items", "kafka_partition", "kafka_offset", "uploaded_at")
+        .select("order_id", "order_ts", line_count("items").alias("lines"), "kafka_partition", "kafka_offset", "uploaded_at")
         .repartition("order_id")
     )
     coord = Window.partitionBy("order_id", "kafka_partition", "kafka_offset")
@@ -134,7 +134,7 @@ def order_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     base = flagged.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("landed"),
         F.count_if("_replay").alias("replays"),
-        F.max(line_count("items")).alias("lines"),
+        F.max("lines").alias("lines"),
         F.first("order_ts").alias("order_ts"),
     ).withColumn("event_time", parse_event_time("order_ts"))
     counted = counted_orders(spark, data_dir).select(F.col("order_id").alias("_cid"), "late")

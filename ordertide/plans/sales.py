@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ordertide.operators.broadcast import small
 from ordertide.functions.money import LINE_AMOUNT
 from ordertide.functions.time import local_hour_start
-from ordertide.operators.lines import explode_lines, lines_revenue, lines_total, lines_units
+from ordertide.operators.dedup import READ_ORDER, first_copy
+from ordertide.operators.lines import explode_lines, has_lines, lines_revenue, lines_total, lines_units
 from ordertide.operators.topk import top_n
 from ordertide.operators.windows import with_window
 from ordertide.plans import common
@@ -150,3 +151,42 @@ def burst_peak_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "store_id", "tumbling_start", "tumbling_peak", "sliding_start", "sliding_peak",
         (F.col("sliding_peak") - F.col("tumbling_peak")).cast(LINE_AMOUNT).alias("gain"),
     )
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of items: orders with both, orders with each, and how much more often than chance they meet.
+
+    Orders with the same items are counted first; pairs are then formed once per set of items.
+    """
+    distinct = F.array_sort(F.array_distinct(F.filter(F.transform("items", lambda i: i["item_id"]), lambda i: i.isNotNull())))
+    orders = first_copy(tables.order_landing(spark, data_dir).select("order_id", distinct.alias("ids"), *READ_ORDER), "order_id")
+    sets = orders.where(F.size("ids") > 0).groupBy("ids").agg(F.count(F.lit(1)).alias("n"))
+    singles = sets.select(F.explode("ids").alias("item"), "n").groupBy("item").agg(F.sum("n").alias("orders"))
+    placed = sets.select("ids", "n", F.posexplode("ids").alias("_at", "item_a"))
+    later = F.explode(F.slice("ids", F.col("_at") + 2, F.size("ids")))
+    pairs = placed.select("item_a", later.alias("item_b"), "n").groupBy("item_a", "item_b").agg(F.sum("n").alias("orders_both"))
+    total = sets.select(F.sum("n")).scalar()
+    for side in ("a", "b"):
+        pairs = pairs.join(singles.select(F.col("item").alias(f"item_{side}"), F.col("orders").alias(f"orders_{side}")), f"item_{side}")
+    lift = F.col("orders_both").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("item_a", "item_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def enriched_category_revenue_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly revenue and units per menu category, with the parts of outlets added during the day and of unknown ones.
+
+    An outlet counts as known from the first run that starts after it was added.
+    """
+    rows = common.read_orders(spark, data_dir, cols=["order_id", "store_id", "items", *common.LINEAGE_COLS]).where(F.col("event_time").isNotNull() & has_lines("items"))
+    orders = common.first_read(rows.select("order_id", "store_id", "items", "event_time", "run_started_at", "uploaded_at", *common.LINEAGE_COLS), "order_id")
+    lines = explode_lines(orders, keep=["store_id", "event_time", "run_started_at"])
+    stores = small(tables.outlets(spark, data_dir).select(F.col("store_id").alias("_sid"), F.col("added_at").alias("_added")))
+    known = (F.col("store_id") == F.col("_sid")) & (F.col("_added").isNull() | (F.col("_added") <= F.col("run_started_at")))
+    menu = small(tables.menu(spark, data_dir).select("item_id", "category"))
+    total = lambda value: F.coalesce(F.sum(value), _zero()).cast("decimal(38,2)")
+    return lines.join(stores, known, "left").join(menu, "item_id", "left").groupBy(local_hour_start("event_time").alias("hour_start"), "category").agg(
+        total("line_amount").alias("revenue"),
+        F.coalesce(F.sum(F.col("qty").cast("long")), F.lit(0)).alias("units"),
+        total(F.when(F.col("_added").isNotNull(), F.col("line_amount"))).alias("added_revenue"),
+        total(F.when(F.col("_sid").isNull(), F.col("line_amount"))).alias("unmatched_revenue"),
+    )
