@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.sources.versions import VersionedTable
+
 
 def write_batch(rows: DataFrame, path: str) -> None:
     """Append ``rows`` to ``path`` as new NDJSON files; existing files are never touched."""
@@ -34,6 +36,14 @@ def _exists(spark, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def stream_id(batch: DataFrame) -> str:
+    """The id that Spark keeps in the checkpoint of the stream that a ``foreachBatch`` body works for."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not stream:
+        raise RuntimeError("only batches of a running stream have its id")
+    return stream
+
+
 def batch_folder(table_path: str, batch: DataFrame, batch_id: int) -> str:
     """Where a ``foreachBatch`` body writes its output.
 
@@ -41,10 +51,7 @@ def batch_folder(table_path: str, batch: DataFrame, batch_id: int) -> str:
     id that Spark keeps in the checkpoint of the stream.  A retried batch finds its
     own folder again and no other stream's.
     """
-    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    if not stream:
-        raise RuntimeError("batch_folder is for batches of a running stream")
-    return f"{table_path}/stream={stream}/batch_id={batch_id}"
+    return f"{table_path}/stream={stream_id(batch)}/batch_id={batch_id}"
 
 
 def land_once_batch(table_path: str, keys=("topic", "kafka_partition", "kafka_offset")):
@@ -69,3 +76,57 @@ def land_once_batch(table_path: str, keys=("topic", "kafka_partition", "kafka_of
         new_records(batch, landed, keys).write.mode("overwrite").parquet(folder)
 
     return body
+
+
+def offset_ranges(rows: DataFrame, keys: list[str]) -> dict[str, list[int]]:
+    """The least and greatest offset for each topic partition; ``keys`` end with the offset."""
+    *partition, offset = keys
+    ends = rows.groupBy(*partition).agg(F.min(offset), F.max(offset)).collect()  # one row per topic partition
+    return {"/".join(map(str, row[:-2])): list(row[-2:]) for row in ends if row[-1] is not None}
+
+
+def overlap(one: dict[str, list[int]], other: dict[str, list[int]]) -> bool:
+    return any(p in other and low <= other[p][1] and other[p][0] <= high for p, (low, high) in one.items())
+
+
+def land_shared_batch(path: str, keys=("topic", "kafka_partition", "kafka_offset")):
+    """A ``foreachBatch`` body for streams that land in one table at the same time.
+
+    The versions of the table are its ledger: each lists the last batch of every
+    stream and the offsets that each folder of files covers.  A batch is written
+    aside, freed of records that overlapping folders have, and published only if no
+    other stream has published meanwhile.  If one has, the batch is compared with
+    what that stream added and tries again.  So a record lands once whichever stream
+    brings it, a batch that stops lands nothing, and its retry lands it whole.
+
+    Records without a partition or an offset can't be recognised and land each time.
+    Read the table with ``VersionedTable``; files of no version don't belong to it.
+    """
+    keys = list(keys)
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        stream, first = stream_id(batch), new_records(batch, None, keys)
+        table = VersionedTable(batch.sparkSession, path, first.schema)
+        landed = lambda version: version.note.get("batches", {}).get(stream, -1) >= batch_id
+        if landed(table.latest()):
+            return
+        files, seen = table.write(first), set()
+        ranges = offset_ranges(table.read_files(files), keys)
+        while True:
+            now = table.latest()
+            covered = now.note.get("offsets", {})
+            other = [f for f in now.files if f not in seen and overlap(ranges, covered[f.split("/")[0]])]
+            if other:
+                draft = files
+                files = table.write(table.read_files(draft).join(table.read_files(other).select(*keys), keys, "left_anti"))
+                table.discard(draft)
+                ranges = offset_ranges(table.read_files(files), keys)
+            seen.update(now.files)
+            note = {
+                "batches": now.note.get("batches", {}) | {stream: batch_id},
+                "offsets": covered | {f.split("/")[0]: ranges for f in files},
+            }
+            if table.publish(now.files + files, note, now):
+                return
+
+    return body

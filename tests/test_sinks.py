@@ -2,13 +2,16 @@
 dimensions per batch, date overwrite and explicit-schema dimension loads."""
 
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
 from ordertide.plans import gold, layers
 from ordertide.sources.dimensions import load_dimension, overwrite_dates
-from ordertide.sources.landing import land_once_batch, write_batch
+from ordertide.sources.landing import land_once_batch, land_shared_batch, new_records, write_batch
 from ordertide.sources.schemas import ORDER_LANDING, OUTLETS, PAYMENT_LANDING
+from ordertide.sources.versions import VersionedTable
 from ordertide.streaming import pipelines
 from ordertide.streaming.runner import run_pass
 from tests import fixtures
@@ -62,6 +65,46 @@ def test_streams_that_share_a_landing_table_keep_each_others_records(spark, tmp_
     assert sorted(landed.collect()) == sorted(layers.land_once(spark, data).select(*keys).collect())
 
 
+def test_streams_that_land_at_the_same_time_land_each_record_once(spark, tmp_path, monkeypatch):
+    data = fixtures.write_tables(spark, str(tmp_path / "tables"))
+    orders = spark.read.parquet(os.path.join(data, "order_landing.parquet"))
+    keys = ["topic", "kafka_partition", "kafka_offset"]
+    middle = orders.approxQuantile("kafka_offset", [0.5], 0)[0]
+    # One stream reads all records, the other those from the middle on.
+    for name, rows in (("all", orders), ("later", orders.where(F.col("kafka_offset") >= middle))):
+        write_batch(rows.coalesce(1), str(tmp_path / name))
+    table = str(tmp_path / "landed")
+
+    publish, met, alone, failed = VersionedTable.publish, threading.Barrier(2, timeout=120), threading.Lock(), []
+
+    def publish_together(self, files, note, after):
+        if after.number == 0:
+            met.wait()  # both have prepared their first batch before either is published
+        with alone:
+            done = publish(self, files, note, after)
+        failed.extend([] if done else [after.number])
+        return done
+
+    def land_twice(batch, batch_id):  # the second call stands for the retry of a batch that stopped after landing
+        for _ in range(2):
+            land_shared_batch(table)(batch, batch_id)
+
+    def run(name, checkpoint):
+        run_pass(pipelines.read_landing(spark, str(tmp_path / name), ORDER_LANDING), str(tmp_path / checkpoint), foreach_batch=land_twice)
+
+    monkeypatch.setattr(VersionedTable, "publish", publish_together)
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(run, ("all", "later"), ("ckpt-all", "ckpt-later")))
+    landed = VersionedTable(spark, table, new_records(orders, None).schema)
+    want = sorted(orders.select(*keys).distinct().collect())
+    assert failed == [0] and landed.latest().number == 2
+    assert sorted(landed.read().select(*keys).collect()) == want
+    # A stream that starts anew brings nothing new, and unpublished files are gone.
+    run("all", "ckpt-again")
+    assert sorted(landed.read().select(*keys).collect()) == want
+    assert {f.split("/")[0] for f in landed.latest().files} == {n for n in os.listdir(table) if n.startswith("data-")}
+
+
 def test_progress_covers_more_batches_than_spark_remembers(spark, tmp_path):
     land = str(tmp_path / "land")
     for _ in range(12):
