@@ -32,6 +32,7 @@ WORDS = 5
 SHARE = 80  # per cent
 OFTEN = 5  # tokens of 2**OFTEN texts or more are frequent
 CELLS = 1 << 22  # how frequent tokens are is kept by hash in a table of this size
+STEP = 1.3  # sizes of similar sets differ by a factor of 100 / SHARE at most, which is less
 COUNTED = 2_000_000  # tokens that are counted before their counts are passed on
 MOST_WORDS = 200_000  # words whose hashes a task remembers, some 30 MB
 FACTORS = np.random.default_rng(11).integers(0, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -246,6 +247,16 @@ def differences(members: DataFrame, levels: np.ndarray) -> DataFrame:
     return members.mapInArrow(run, "leader long, set long, label long, n long, m long, near boolean, token long, at long")
 
 
+def with_partners(members: DataFrame) -> DataFrame:
+    """The members (leader, set, label, n) of a group for which it has a set of another label and of like size."""
+    level = F.floor(F.log(F.col("n")) / F.log(F.lit(STEP))).cast("int")
+    members = members.withColumn("_level", level)
+    ends = members.groupBy("leader", "_level").agg(F.min("label").alias("_low"), F.max("label").alias("_high"))
+    near = ends.withColumn("_level", F.explode(F.array(*(F.col("_level") + i for i in (-1, 0, 1)))))
+    mixed_sizes = near.groupBy("leader", "_level").agg(F.min("_low").alias("_low"), F.max("_high").alias("_high")).filter("_low < _high")
+    return members.join(mixed_sizes, ["leader", "_level"], "left_semi").drop("_level")
+
+
 def linked_sets(docs: DataFrame, rows: DataFrame, levels: np.ndarray) -> DataFrame:
     """(id, label) of all sets of shingles that are linked with a different one; ``rows``: those of ``indexed``."""
     different = rows.dropDuplicates(["set"]).select("set", "own", "early", F.posexplode("keys").alias("_at", "key"))
@@ -264,7 +275,7 @@ def linked_sets(docs: DataFrame, rows: DataFrame, levels: np.ndarray) -> DataFra
     labelled = places.filter("size > 2").join(first, F.col("set") == F.col("id"), "left").select("key", "leader", "set", label)
     open_keys = labelled.groupBy("key").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).filter("_low < _high").select("key")
     members = labelled.join(open_keys, "key").select("leader", "set", "label").distinct()
-    members = saved(members.join(sets.select("set", "n"), "set"), "open-groups")
+    members = saved(with_partners(members.join(sets.select("set", "n"), "set")), "open-groups")
     least = members.groupBy("leader").agg(F.min("n").alias("least"))
     compared = members.join(least, "leader").join(sets.select("set", F.col("tokens").alias("_a")), "set")
     compared = compared.join(sets.select(F.col("set").alias("leader"), F.col("tokens").alias("_b")), "leader")
