@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.tables import read_table, saved, saved_result, sliced, text_bytes
+from ordertide.llm.tables import read_table, saved, saved_by, saved_result, sliced, text_bytes
 
 WORDS = 5
 SHARE = 80  # per cent
@@ -266,7 +266,7 @@ def linked_sets(docs: DataFrame, rows: DataFrame, levels: np.ndarray) -> DataFra
     places = saved(keys.select("key", "set").join(shared, "key").filter("set != leader"), "shared-keys")
     wanted = places.select("set").union(places.select("leader")).distinct()
     texts = saved(rows.select("set", "text").join(wanted, "set").groupBy("set").agg(F.min("text").alias("text")), "candidate-texts")
-    sets = saved(whole_sets(docs, texts), "candidate-sets")
+    sets = saved_by(whole_sets(docs, texts), "set", "candidate-sets")
 
     first = saved(components(verified(places.select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct(), sets)), "first-labels")
 

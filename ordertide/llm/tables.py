@@ -7,6 +7,7 @@ Intermediate results are written as Parquet below the folder that
 from __future__ import annotations
 
 import ctypes
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -34,6 +35,19 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_by(df: DataFrame, key: str, label: str) -> DataFrame:
+    """Like ``saved``, with the rows in buckets of ``key``, so that joins on it don't move them again."""
+    spark, path, name = df.sparkSession, new_folder(df.sparkSession, label), f"spark_catalog.default.buckets_{uuid.uuid4().hex}"
+    if _passing:
+        _passing[-1].append(path)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name, which just made the buckets known; the files stay
+    spark.sparkContext._jvm.System.gc()
+    return table
+
+
 def saved_result(make: Callable[[], DataFrame], label: str) -> DataFrame:
     """Write what ``make`` returns, then delete the tables that it saved on the way."""
     _passing.append([])
