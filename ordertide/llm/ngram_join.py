@@ -19,6 +19,7 @@ comparisons, and no link is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.tables import read_table, saved, saved_by, saved_result, sliced, text_bytes
+from ordertide.llm.tables import read_table, saved, saved_by, saved_result, saved_results, sliced, text_bytes
 
 WORDS = 5
 SHARE = 80  # per cent
 OFTEN = 5  # tokens of 2**OFTEN texts or more are frequent
 CELLS = 1 << 22  # how frequent tokens are is kept by hash in a table of this size
 STEP = 1.3  # sizes of similar sets differ by a factor of 100 / SHARE at most, which is less
+PARTS = 8  # differences within groups are joined in so many parts, one after the other, to save disk
 COUNTED = 2_000_000  # tokens that are counted before their counts are passed on
 MOST_WORDS = 200_000  # words whose hashes a task remembers, some 30 MB
 FACTORS = np.random.default_rng(11).integers(0, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -257,13 +259,21 @@ def with_partners(members: DataFrame) -> DataFrame:
     return members.join(mixed_sizes, ["leader", "_level"], "left_semi").drop("_level")
 
 
-def linked_sets(docs: DataFrame, rows: DataFrame, levels: np.ndarray) -> DataFrame:
-    """(id, label) of all sets of shingles that are linked with a different one; ``rows``: those of ``indexed``."""
+def shared_places(rows: DataFrame) -> DataFrame:
+    """(key, set, leader, size) for every key that a set shares with its leader; ``rows``: those of ``indexed``."""
     different = rows.dropDuplicates(["set"]).select("set", "own", "early", F.posexplode("keys").alias("_at", "key"))
     keys = different.select("key", "set", F.when(F.col("_at") < F.col("early"), F.struct("own", "set")).alias("_early"))
     shared = keys.groupBy("key").agg(F.min("_early").alias("_least"), F.count("*").alias("size"))
     shared = shared.filter("size > 1 AND _least IS NOT NULL").select("key", F.col("_least.set").alias("leader"), "size")
-    places = saved(keys.select("key", "set").join(shared, "key").filter("set != leader"), "shared-keys")
+    return keys.select("key", "set").join(shared, "key").filter("set != leader")
+
+
+def linked_sets(docs: DataFrame, rows: DataFrame, places: DataFrame, levels: np.ndarray) -> DataFrame:
+    """(id, label) of all sets of shingles that are linked with a different one.
+
+    ``rows`` has the set and the text's hash of every document, ``places`` is what
+    ``shared_places`` finds.
+    """
     wanted = places.select("set").union(places.select("leader")).distinct()
     texts = saved(rows.select("set", "text").join(wanted, "set").groupBy("set").agg(F.min("text").alias("text")), "candidate-texts")
     sets = saved_by(whole_sets(docs, texts), "set", "candidate-sets")
@@ -280,13 +290,15 @@ def linked_sets(docs: DataFrame, rows: DataFrame, levels: np.ndarray) -> DataFra
     compared = members.join(least, "leader").join(sets.select("set", F.col("tokens").alias("_a")), "set")
     compared = compared.join(sets.select(F.col("set").alias("leader"), F.col("tokens").alias("_b")), "leader")
     apart = saved(differences(compared.select("leader", "set", "label", "least", "_a", "_b"), levels), "differences")
-    one = apart.filter("NOT near").select("leader", "token", *(F.col(c).alias(f"{c}_a") for c in ("set", "label", "n", "m", "at")))
-    other = apart.select("leader", "token", *(F.col(c).alias(f"{c}_b") for c in ("set", "label", "n", "m", "at")))
+    side = lambda rows, x: rows.select("leader", "token", *(F.col(c).alias(f"{c}_{x}") for c in ("set", "label", "n", "m", "at")))
     most = (100 - SHARE) * (F.col("n_a") + F.col("n_b")) / (100 + SHARE)  # tokens that only one of two similar sets has
     early = (2 * F.col("at_a") <= F.col("m_a") - F.col("m_b") + most) & (2 * F.col("at_b") <= F.col("m_b") - F.col("m_a") + most)
-    met = one.join(other, ["leader", "token"]).filter((F.col("label_a") != F.col("label_b")) & early)
-    rest = saved(met.select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).distinct(), "open-pairs")
-    more = verified(rest, sets)
+    pairs = []
+    for part in range(PARTS):
+        some = apart.filter(F.pmod("token", F.lit(PARTS)) == part)
+        met = side(some.filter("NOT near"), "a").join(side(some, "b"), ["leader", "token"]).filter((F.col("label_a") != F.col("label_b")) & early)
+        pairs.append(saved(met.select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).distinct(), "open-pairs"))
+    more = verified(reduce(DataFrame.unionByName, pairs).distinct(), sets)
     of = lambda x: first.select(F.col("id").alias(x), F.col("label").alias(f"_{x}"))
     bridges = more.join(of("a"), "a", "left").join(of("b"), "b", "left").select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b"))
     second = components(bridges).toDF("label", "_onward")
@@ -310,8 +322,13 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     source = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
 
     levels = token_levels(source)
-    rows = saved(indexed(source, levels), "document-keys")
-    labels = saved_result(lambda: linked_sets(source, rows, levels), "linked-sets")
+
+    def keyed() -> tuple[DataFrame, DataFrame]:
+        rows = saved(indexed(source, levels), "document-keys")
+        return rows.select("doc_id", "n_shingles", "set", "text"), shared_places(rows)
+
+    rows, places = saved_results(keyed, "document-sets", "shared-keys")
+    labels = saved_result(lambda: linked_sets(source, rows, places, levels), "linked-sets")
     rows = saved(rows.join(labels, F.col("set") == F.col("id"), "left").select("doc_id", "n_shingles", F.coalesce("label", "set").alias("label")), "document-labels")
     least = rows.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     own: Column = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))

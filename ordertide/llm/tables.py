@@ -48,21 +48,26 @@ def saved_by(df: DataFrame, key: str, label: str) -> DataFrame:
     return table
 
 
-def saved_result(make: Callable[[], DataFrame], label: str) -> DataFrame:
+def saved_results(make: Callable[[], tuple[DataFrame, ...]], *labels: str) -> list[DataFrame]:
     """Write what ``make`` returns, then delete the tables that it saved on the way."""
     _passing.append([])
     try:
-        result = make()
+        made = make()
         own = _passing.pop()
     except BaseException:
         _passing.pop()
         raise
-    result = saved(result, label)
-    jvm, conf = result.sparkSession.sparkContext._jvm, result.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    results = [saved(df, label) for df, label in zip(made, labels, strict=True)]
+    jvm, conf = made[0].sparkSession.sparkContext._jvm, made[0].sparkSession.sparkContext._jsc.hadoopConfiguration()
     for path in own:
         folder = jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(conf).delete(folder, True)
-    return result
+    return results
+
+
+def saved_result(make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``saved_results`` for one table."""
+    return saved_results(lambda: (make(),), label)[0]
 
 
 def release_memory() -> None:
