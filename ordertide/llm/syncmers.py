@@ -4,7 +4,8 @@ A run of ``RUN`` words is an anchor when the least hash among its inner pairs of
 words is that of its first or its last pair.  Whether a run is chosen depends on
 its own words alone, so an edit elsewhere in the text never moves an anchor, and
 texts can be compared anchor by anchor and place by place.  The fingerprint is
-the ``SKETCH`` anchors with the least hashes, with their places.
+the ``SKETCH`` anchors with the least hashes, with their places; it tells how like
+two texts are.  What they share place by place is found with all anchors.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ SKETCH = 64
 BLOCK_BITS = 8  # ids that differ in no higher bit are ordered together
 
 
-def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
+def with_fingerprint(docs: DataFrame, text: str, name: str, places: str | None = None) -> DataFrame:
     """Add ``name``: an array of (hash, at) anchors by hash; ``at`` counts words from 0.
 
+    ``places``, if named, is added with all anchors of the text, each as one long:
+    the hash in its upper half, the place in its lower.
+
     A text too short to have an anchor is one anchor itself; a text without words
     has none.  A null text counts as empty.
     """
@@ -39,13 +43,16 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     once = F.filter("_anchors", lambda a, i: (i == 0) | (a["hash"] != F.get("_anchors", i - 1)["hash"]))
     whole = F.struct(F.shiftrightunsigned(F.xxhash64("_words"), 32).alias("hash"), F.lit(0).alias("at"))
     short = F.when(F.size("_words") > 0, F.array(whole)).otherwise(F.slice(F.array(whole), 1, 0))
-    return (
+    docs = (
         docs.withColumn("_words", word_list)
         .withColumn("_pairs", pairs)
         .withColumn("_anchors", anchors)
         .withColumn(name, F.when(F.size("_anchors") > 0, F.slice(once, 1, SKETCH)).otherwise(short))
-        .drop("_words", "_pairs", "_anchors")
     )
+    if places:
+        every = F.when(F.size("_anchors") > 0, F.col("_anchors")).otherwise(F.col(name))
+        docs = docs.withColumn(places, F.transform(every, lambda a: F.shiftleft(a["hash"], 32).bitwiseOR(a["at"].cast("long"))))
+    return docs.drop("_words", "_pairs", "_anchors")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -56,8 +63,8 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def same_until(one: Column, other: Column) -> Column:
-    """The last word at which both fingerprints have the same anchor at the same place; null if nowhere."""
-    return F.array_max(F.array_intersect(one, other)["at"])
+    """The last word at which two texts have the same anchor at the same place, from all their anchors; null if nowhere."""
+    return F.array_max(F.transform(F.array_intersect(one, other), lambda a: a.bitwiseAND(F.lit((1 << 32) - 1)))).cast("int")
 
 
 def printed(fingerprint: Column) -> Column:
@@ -100,8 +107,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     changed = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - changed), F.substring("_next", F.lit(1), changed))
     both = with_next_text(docs, "doc_id", "text", "_next").withColumn("_edited", edited)
-    for text, name in (("text", "_own"), ("_edited", "_changed"), ("_next", "_following")):
-        both = with_fingerprint(both, text, name)
+    for text, name, places in (("text", "_own", "_own_places"), ("_edited", "_changed", "_changed_places"), ("_next", "_following", None)):
+        both = with_fingerprint(both, text, name, places)
     return both.select(
         "doc_id",
         n.cast("long").alias("n_chars"),
@@ -110,5 +117,5 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         printed(F.col("_changed")).alias("edited_fingerprint"),
         likeness(F.col("_own"), F.col("_changed")).alias("near_edited"),
         likeness(F.col("_own"), F.col("_following")).alias("near_next"),
-        same_until(F.col("_own"), F.col("_changed")).alias("same_until_word"),
+        same_until(F.col("_own_places"), F.col("_changed_places")).alias("same_until_word"),
     )

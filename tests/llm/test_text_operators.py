@@ -119,6 +119,16 @@ def test_fingerprints_follow_the_text(table):
     assert found[0]["a"] == found[1]["a"] and found[0]["near"] == 1 and found[1]["near"] > 0.8 and found[5]["near"] == 0
 
 
+def test_long_texts_are_matched_up_to_the_first_change(table):
+    words = [f"w{i * i % 7919}" for i in range(6000)]
+    texts = [" ".join(words), "", "one two", None]
+    changed = F.when(F.length("text") > 9, F.concat(F.substring_index("text", " ", 4000), F.lit(" other end"))).otherwise(F.col("text"))
+    docs = syncmers.with_fingerprint(table(texts).withColumn("changed", changed), "text", "a", "a_places")
+    docs = syncmers.with_fingerprint(docs, "changed", "b", "b_places")
+    until = [r.until for r in docs.orderBy("doc_id").select(syncmers.same_until(F.col("a_places"), F.col("b_places")).alias("until")).collect()]
+    assert 3980 < until[0] < 4000 and until[1:] == [None, 0, None]
+
+
 def test_bpe_equals_the_reference_encoder_and_decodes(table):
     import tiktoken
 
