@@ -10,10 +10,14 @@ Candidates are then verified on their whole sets.
 Equal sets count as one.  In each group of texts with a common key, every text is
 compared with one leader, the one with the fewest tokens of its own: the original
 rather than an edited copy.  Texts that resemble the leader are linked through it.
-For the others, only the differences from the leader matter: two similar texts of a
-group either both resemble the leader or differ from it in a common token, early in
-any fixed order.  So a group of a million near copies takes about a million
-comparisons, and no link is missed.
+The others are compared with each other while they are few.  In larger groups only
+their differences from the leader matter: two similar texts of a group either both
+resemble the leader or differ from it in a common token, early in any fixed order.
+So a group of a million near copies takes about a million comparisons, and no link
+is missed.
+
+Most texts with a common key have little else in common.  Their sizes and profiles
+show it, so whole sets are kept only of texts that these leave in question.
 """
 
 from __future__ import annotations
@@ -165,23 +169,34 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough.
+def profile(tokens: np.ndarray) -> np.ndarray:
+    """How many tokens begin with each of 256 bytes; this bounds what two sets can have in common."""
+    return np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.int32)
 
-    Both sizes and profiles bound what two sets can have in common, so the whole
-    sets of most other pairs needn't be moved.
-    """
-    brief = lambda x: sets.select(F.col("set").alias(x), F.col("n").alias(f"_n{x}"), F.col("profile").alias(f"_p{x}"))
-    side = lambda x: sets.select(F.col("set").alias(x), F.col("tokens").alias(f"_{x}"))
-    similar = lambda common, n: 100 * common >= SHARE * (n - common)
+
+def similar(common: Column, n: Column) -> Column:
+    """Whether two sets of ``n`` tokens in all are similar enough when they have so many in common."""
+    return 100 * common >= SHARE * (n - common)
+
+
+def likely(pairs: DataFrame, briefs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets may be similar enough by the sizes and profiles in ``briefs``."""
+    brief = lambda x: briefs.select(F.col("set").alias(x), F.col("n").alias(f"_n{x}"), F.col("profile").alias(f"_p{x}"))
     most = F.aggregate(F.zip_with("_pa", "_pb", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    likely = saved(pairs.join(brief("a"), "a").join(brief("b"), "b").filter(similar(most, F.col("_na") + F.col("_nb"))).select("a", "b"), "likely-pairs")
+    n = F.col("_na") + F.col("_nb")
+    sized = pairs.join(briefs.select(F.col("set").alias("b"), F.col("n").alias("_nb")), "b").join(brief("a"), "a").filter(similar(F.least("_na", "_nb"), n)).drop("_nb")
+    return saved(sized.join(brief("b"), "b").filter(similar(most, n)).select("a", "b"), "likely-pairs")
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough."""
+    side = lambda x: sets.select(F.col("set").alias(x), F.col("tokens").alias(f"_{x}"))
     common = F.size(F.array_intersect("_a", "_b"))
-    return likely.join(side("a"), "a").join(side("b"), "b").filter(similar(common, F.size("_a") + F.size("_b"))).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(similar(common, F.size("_a") + F.size("_b"))).select("a", "b")
 
 
 def indexed(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """For each row of (_id, _text): its id, number of shingles, set, text's hash, number of early keys, own tokens and keys."""
+    """For each row of (_id, _text): its id, number of shingles, set, text's hash, number of early keys, own tokens, profile and keys."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,14 +206,15 @@ def indexed(docs: DataFrame, levels: np.ndarray) -> DataFrame:
             found = [hashes.shingles(t) for t in texts]
             keys = [index_keys(s, shared.value) if len(s) else (s, 0, 0.0) for s in found]
             columns = [[len(s) for s in found], [set_id(s) for s in found], [text_id(t) for t in texts], [early for _, early, _ in keys]]
-            arrays = [batch.column("_id").cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns), pa.array([own for *_, own in keys], pa.float64()), long_lists([k for k, *_ in keys])]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_shingles", "set", "text", "early", "own", "keys"])
+            profiles = pa.array([profile(s) for s in found], pa.list_(pa.int32()))
+            arrays = [batch.column("_id").cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns), pa.array([own for *_, own in keys], pa.float64()), profiles, long_lists([k for k, *_ in keys])]
+            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_shingles", "set", "text", "early", "own", "profile", "keys"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set long, text long, early long, own double, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set long, text long, early long, own double, profile array<int>, keys array<long>")
 
 
 def whole_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """(set, n, profile, tokens) of one text for each set in (set, text).
+    """(set, tokens) of one text for each set in (set, text), in buckets of ``set``.
 
     A bitmap of fixed size passes over most other texts before anything is moved.
     """
@@ -212,12 +228,10 @@ def whole_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
         for batch in sliced(batches):
             chosen = [t for t in text_bytes(batch, "_text") if marked.value[text_id(t) & (CELLS - 1)]]
             found = {set_id(s): s for s in map(hashes.shingles, chosen)}
-            profiles = [np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.int32) for s in found.values()]
-            columns = [pa.array(list(found), pa.int64()), pa.array([len(s) for s in found.values()], pa.int64()), pa.array(profiles, pa.list_(pa.int32())), long_lists(list(found.values()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["set", "n", "profile", "tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), long_lists(list(found.values()))], names=["set", "tokens"])
 
-    found = docs.mapInArrow(run, "set long, n long, profile array<int>, tokens array<long>")
-    return found.join(texts.select("set"), "set", "left_semi").dropDuplicates(["set"])
+    found = docs.mapInArrow(run, "set long, tokens array<long>")
+    return saved_by(found.join(texts.select("set"), "set", "left_semi").dropDuplicates(["set"]), "set", "candidate-sets")
 
 
 def differences(members: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -271,23 +285,34 @@ def shared_places(rows: DataFrame) -> DataFrame:
 def linked_sets(docs: DataFrame, rows: DataFrame, places: DataFrame, levels: np.ndarray) -> DataFrame:
     """(id, label) of all sets of shingles that are linked with a different one.
 
-    ``rows`` has the set and the text's hash of every document, ``places`` is what
-    ``shared_places`` finds.
+    ``rows`` has the set, its size and profile and the text's hash of every
+    document, ``places`` is what ``shared_places`` finds.
     """
-    wanted = places.select("set").union(places.select("leader")).distinct()
-    texts = saved(rows.select("set", "text").join(wanted, "set").groupBy("set").agg(F.min("text").alias("text")), "candidate-texts")
-    sets = saved_by(whole_sets(docs, texts), "set", "candidate-sets")
+    one = lambda rows, *columns: reduce(DataFrame.union, (rows.select(F.col(c).alias("set")) for c in columns)).distinct()
+    known = rows.select("set", "text", F.col("n_shingles").alias("n"), "profile").join(one(places, "set", "leader"), "set", "left_semi")
+    briefs = saved_by(known.dropDuplicates(["set"]), "set", "candidate-profiles")
+    texts = lambda wanted: saved(briefs.select("set", "text").join(wanted, "set", "left_semi"), "candidate-texts")
 
-    first = saved(components(verified(places.select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct(), sets)), "first-labels")
+    near = likely(places.select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct(), briefs)
+    first = saved(components(verified(near, whole_sets(docs, texts(one(near, "a", "b"))))), "first-labels")
 
     # What is left: groups that the leaders haven't brought together.
     label = F.coalesce("label", "set").alias("label")
     labelled = places.filter("size > 2").join(first, F.col("set") == F.col("id"), "left").select("key", "leader", "set", label)
     open_keys = labelled.groupBy("key").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).filter("_low < _high").select("key")
     members = labelled.join(open_keys, "key").select("leader", "set", "label").distinct()
-    members = saved(with_partners(members.join(sets.select("set", "n"), "set")), "open-groups")
-    least = members.groupBy("leader").agg(F.min("n").alias("least"))
-    compared = members.join(least, "leader").join(sets.select("set", F.col("tokens").alias("_a")), "set")
+    members = with_partners(members.join(briefs.select("set", "n"), "set"))
+
+    # Members are compared with each other where that takes no more rows than their differences.
+    groups = members.groupBy("leader").agg(F.min("n").alias("least"), (2 * F.count("*") * (F.count("*") - 1) <= F.sum("n")).alias("few"))
+    members = saved(members.join(groups, "leader"), "open-groups")
+    x, y = (members.filter("few").select("leader", F.col("set").alias(s), F.col("label").alias(f"_l{s}"), F.col("n").alias(f"_n{s}")) for s in "ab")
+    apart = (F.col("a") < F.col("b")) & (F.col("_la") != F.col("_lb")) & similar(F.least("_na", "_nb"), F.col("_na") + F.col("_nb"))
+    near = likely(x.join(y, "leader").filter(apart).select("a", "b").distinct(), briefs)
+    many = members.filter("NOT few")
+    sets = whole_sets(docs, texts(one(near, "a", "b").union(one(many, "set", "leader"))))
+
+    compared = many.join(sets.select("set", F.col("tokens").alias("_a")), "set")
     compared = compared.join(sets.select(F.col("set").alias("leader"), F.col("tokens").alias("_b")), "leader")
     apart = saved(differences(compared.select("leader", "set", "label", "least", "_a", "_b"), levels), "differences")
     side = lambda rows, x: rows.select("leader", "token", *(F.col(c).alias(f"{c}_{x}") for c in ("set", "label", "n", "m", "at")))
@@ -298,7 +323,7 @@ def linked_sets(docs: DataFrame, rows: DataFrame, places: DataFrame, levels: np.
         some = apart.filter(F.pmod("token", F.lit(PARTS)) == part)
         met = side(some.filter("NOT near"), "a").join(side(some, "b"), ["leader", "token"]).filter((F.col("label_a") != F.col("label_b")) & early)
         pairs.append(saved(met.select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).distinct(), "open-pairs"))
-    more = verified(reduce(DataFrame.unionByName, pairs).distinct(), sets)
+    more = verified(near.union(likely(reduce(DataFrame.unionByName, pairs).distinct(), briefs)), sets)
     of = lambda x: first.select(F.col("id").alias(x), F.col("label").alias(f"_{x}"))
     bridges = more.join(of("a"), "a", "left").join(of("b"), "b", "left").select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b"))
     second = components(bridges).toDF("label", "_onward")
@@ -325,7 +350,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     def keyed() -> tuple[DataFrame, DataFrame]:
         rows = saved(indexed(source, levels), "document-keys")
-        return rows.select("doc_id", "n_shingles", "set", "text"), shared_places(rows)
+        return rows.select("doc_id", "n_shingles", "set", "text", "profile"), shared_places(rows)
 
     rows, places = saved_results(keyed, "document-sets", "shared-keys")
     labels = saved_result(lambda: linked_sets(source, rows, places, levels), "linked-sets")

@@ -79,6 +79,19 @@ def test_near_copies_match_all_pairs(table):
     assert [(found[i]["n_shingles"], found[i]["component_id"]) for i in range(len(texts))] == [(len(s), k) for s, k in zip(sets, label)]
 
 
+def test_whole_sets_are_kept_only_of_likely_copies(table, monkeypatch):
+    monkeypatch.setattr(ngram_join, "COUNTED", 1)  # as in a large table, where a quotation is too rare to be counted
+    random.seed(3)
+    quotation = " ".join(f"quoted{i}" for i in range(12))
+    texts = [" ".join(f"own{random.randrange(10**9)}" for _ in range(80)) for _ in range(30)]
+    texts = [f"{t} {quotation}" for t in texts] + [f"{texts[0]} {quotation} end"]
+    kept, whole_sets = [], ngram_join.whole_sets
+    monkeypatch.setattr(ngram_join, "whole_sets", lambda docs, chosen: kept.append(chosen.count()) or whole_sets(docs, chosen))
+    found = by_id(ngram_join.similar_documents(table(texts)))
+    assert [found[i]["component_id"] for i in range(31)] == [*range(30), 0]
+    assert sum(kept) <= 2
+
+
 @pytest.mark.parametrize("most_kinds", [8000, 1])
 def test_repeats_match_a_count_of_all_strings(table, monkeypatch, most_kinds):
     monkeypatch.setattr(repeats, "MOST_KINDS", most_kinds)
