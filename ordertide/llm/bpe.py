@@ -33,7 +33,7 @@ ASCII_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+
 
 PART_BITS = 8
 PART = (1 << PART_BITS) - 1
-MOST_CACHED = 300_000  # pre-tokens whose ids a worker remembers, some 50 MB
+MOST_CACHED = 1_000_000  # pre-tokens whose ids a worker remembers, some 170 MB
 LONGEST_CACHED = 64
 _encoders: dict[tuple[int, str], "Encoder"] = {}
 

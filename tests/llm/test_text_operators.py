@@ -153,6 +153,14 @@ def test_bpe_equals_the_reference_encoder_and_decodes(table):
         assert found[i]["ids"] == plain.encode_ordinary(text or "") and bytes(found[i]["decoded"]) == (text or "").encode()
 
 
+def test_bpe_remembers_the_words_of_a_large_vocabulary():
+    own = bpe.Encoder({bytes([i]): i for i in range(256)}, bpe.SPLIT)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    own.encode(" ".join(a + b + c + d for a in letters for b in letters for c in letters for d in letters[:23]))
+    own.encode("end")
+    assert " zzzw" in own and len(own) > 400_000
+
+
 def test_toxicity_knows_misspelt_words():
     random.seed(4)
     plain = ["".join(random.choice("aeioulmnrst") for _ in range(6)) for _ in range(300)]
