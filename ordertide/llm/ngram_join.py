@@ -38,6 +38,7 @@ SHARE = 80  # per cent
 OFTEN = 5  # tokens of 2**OFTEN texts or more are frequent
 CELLS = 1 << 22  # how frequent tokens are is kept by hash in a table of this size
 STEP = 1.3  # sizes of similar sets differ by a factor of 100 / SHARE at most, which is less
+KEY_PARTS = 4  # keys are joined in so many parts, one after the other, to save disk
 PARTS = 8  # differences within groups are joined in so many parts, one after the other, to save disk
 COUNTED = 2_000_000  # tokens that are counted before their counts are passed on
 MOST_WORDS = 200_000  # words whose hashes a task remembers, some 30 MB
@@ -84,6 +85,21 @@ def long_lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), long_array(np.concatenate([*values, np.zeros(0, np.uint64)])))
 
 
+def dealt(keys: list[np.ndarray], early: list[int]) -> list[pa.Array]:
+    """For each part of all keys: how many of them are early ones of each set, and which it has, in their order."""
+    sizes = np.array([len(k) for k in keys], np.int64)
+    owner = np.repeat(np.arange(len(keys)), sizes)
+    is_early = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.array(early, np.int64)[owner]
+    whole = np.concatenate([*keys, np.zeros(0, np.uint64)])
+    out: list[pa.Array] = []
+    for part in range(KEY_PARTS):
+        own = whole % np.uint64(KEY_PARTS) == part
+        ends = np.cumsum(np.concatenate(([0], np.bincount(owner[own], minlength=len(keys)))))
+        out.append(pa.array(np.bincount(owner[own & is_early], minlength=len(keys)), pa.int64()))
+        out.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), long_array(whole[own])))
+    return out
+
+
 def text_id(text: bytes) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
@@ -196,8 +212,10 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def indexed(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """For each row of (_id, _text): its id, number of shingles, set, text's hash, number of early keys, own tokens, profile and keys."""
+    """For each row of (_id, _text): its id, number of shingles, set, text's hash, own tokens and profile, and what ``dealt`` makes of its keys."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
+    schema = "doc_id long, n_shingles long, set long, text long, own double, profile array<int>"
+    schema += "".join(f", early_{part} long, keys_{part} array<long>" for part in range(KEY_PARTS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -205,12 +223,13 @@ def indexed(docs: DataFrame, levels: np.ndarray) -> DataFrame:
             texts = text_bytes(batch, "_text")
             found = [hashes.shingles(t) for t in texts]
             keys = [index_keys(s, shared.value) if len(s) else (s, 0, 0.0) for s in found]
-            columns = [[len(s) for s in found], [set_id(s) for s in found], [text_id(t) for t in texts], [early for _, early, _ in keys]]
+            columns = [[len(s) for s in found], [set_id(s) for s in found], [text_id(t) for t in texts]]
             profiles = pa.array([profile(s) for s in found], pa.list_(pa.int32()))
-            arrays = [batch.column("_id").cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns), pa.array([own for *_, own in keys], pa.float64()), profiles, long_lists([k for k, *_ in keys])]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_shingles", "set", "text", "early", "own", "profile", "keys"])
+            arrays = [batch.column("_id").cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns), pa.array([own for *_, own in keys], pa.float64()), profiles]
+            arrays += dealt([k for k, *_ in keys], [early for _, early, _ in keys])
+            yield pa.RecordBatch.from_arrays(arrays, names=[c.split()[0] for c in schema.split(", ")])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set long, text long, early long, own double, profile array<int>, keys array<long>")
+    return docs.mapInArrow(run, schema)
 
 
 def whole_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -273,10 +292,10 @@ def with_partners(members: DataFrame) -> DataFrame:
     return members.join(mixed_sizes, ["leader", "_level"], "left_semi").drop("_level")
 
 
-def shared_places(rows: DataFrame) -> DataFrame:
-    """(key, set, leader, size) for every key that a set shares with its leader; ``rows``: those of ``indexed``."""
-    different = rows.dropDuplicates(["set"]).select("set", "own", "early", F.posexplode("keys").alias("_at", "key"))
-    keys = different.select("key", "set", F.when(F.col("_at") < F.col("early"), F.struct("own", "set")).alias("_early"))
+def shared_places(rows: DataFrame, part: int) -> DataFrame:
+    """(key, set, leader, size) for every key of a part that a set shares with its leader; ``rows``: those of ``indexed``."""
+    different = rows.dropDuplicates(["set"]).select("set", "own", f"early_{part}", F.posexplode(f"keys_{part}").alias("_at", "key"))
+    keys = different.select("key", "set", F.when(F.col("_at") < F.col(f"early_{part}"), F.struct("own", "set")).alias("_early"))
     shared = keys.groupBy("key").agg(F.min("_early").alias("_least"), F.count("*").alias("size"))
     shared = shared.filter("size > 1 AND _least IS NOT NULL").select("key", F.col("_least.set").alias("leader"), "size")
     return keys.select("key", "set").join(shared, "key").filter("set != leader")
@@ -350,7 +369,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     def keyed() -> tuple[DataFrame, DataFrame]:
         rows = saved(indexed(source, levels), "document-keys")
-        return rows.select("doc_id", "n_shingles", "set", "text", "profile"), shared_places(rows)
+        places = [saved(shared_places(rows, part), "places-of-part") for part in range(KEY_PARTS)]
+        return rows.select("doc_id", "n_shingles", "set", "text", "profile"), reduce(DataFrame.unionByName, places)
 
     rows, places = saved_results(keyed, "document-sets", "shared-keys")
     labels = saved_result(lambda: linked_sets(source, rows, places, levels), "linked-sets")

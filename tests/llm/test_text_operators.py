@@ -56,6 +56,17 @@ def test_packing_places_every_id_once(table):
         assert sum(n for _, n in places) <= 256
 
 
+def test_keys_of_sets_are_dealt_to_parts_once_and_in_order():
+    keys, early = [np.array(k, np.uint64) for k in ([8, 1, 5, 4, 3], [], [7, 2**64 - 1])], [3, 0, 1]
+    parts = ngram_join.dealt(keys, early)
+    assert len(parts) == 2 * ngram_join.KEY_PARTS > 2
+    for i, (own, n) in enumerate(zip(keys, early)):
+        found = [(count[i].as_py(), [k % 2**64 for k in part[i].as_py()]) for count, part in zip(parts[::2], parts[1::2])]
+        assert sorted(k for _, part in found for k in part) == sorted(own.tolist())
+        assert {k for count, part in found for k in part[:count]} == set(own[:n].tolist())
+        assert all(part == [k for k in own.tolist() if k in part] for _, part in found)
+
+
 def test_near_copies_match_all_pairs(table):
     random.seed(2)
     base = [[random.choice("abcdefghij") * 3 + str(random.randint(0, 40)) for _ in range(60)] for _ in range(6)]
