@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.payload import customer_order, with_parsed
 from ordertide.operators.asof import interval_lookup
 from ordertide.operators.runs import successful_runs
-from ordertide.plans import gold, layers, sales, windows
+from ordertide.plans import common, gold, layers, sales, windows
 from ordertide.sources.schemas import JOB_RUNS, ORDER_LANDING
 from tests import fixtures
 from tests.conftest import data_root
@@ -57,6 +57,16 @@ def test_orders_without_an_outlet_are_one_row(spark):
     assert parts.where("difference != late_revenue + open_revenue").count() == 0
 
 
+def test_order_lines_are_not_sorted_before_they_are_shuffled(spark, tmp_path, capsys):
+    data = fixtures.write_tables(spark, str(tmp_path / "tables"))
+    orders = common.distinct_orders(spark, data, cols=["items"])
+    orders.explain()
+    after, before = capsys.readouterr().out.split("Exchange")
+    assert "Sort" in after and "Sort" not in before
+    ids = [r["order_id"] for r in orders.collect()]
+    assert len(ids) == len(set(ids)) > 0
+
+
 def test_running_counts_never_fall_in_schedule_order(spark):
     odd = os.path.join(data_root(), "odd")
     runs = spark.read.parquet(os.path.join(odd, "job_runs.parquet")).select("run_id", F.coalesce("started_at", "scheduled_at").alias("at"))
