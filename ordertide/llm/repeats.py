@@ -7,6 +7,9 @@ need no more work, and equal segments are counted, not compared.  The rest is
 sorted in two stages: the suffixes smaller than their successors are sorted
 directly, and the order of all others follows from them in one scan of the
 buckets.  Neighbours with a long enough common prefix are repeats.
+
+Texts can also be compared by words.  Each word then is a code of ``CODE`` bytes, and
+passages start only where a code does: every ``step`` bytes.
 """
 
 from __future__ import annotations
@@ -43,12 +46,14 @@ class Hashes:
     def __init__(self) -> None:
         self.up = self.down = np.zeros(0, np.uint64)
 
-    def read(self, text: np.ndarray) -> None:
-        if len(text) >= len(self.up):
-            self.up, self.down = powers(BASE, 2 * len(text) + 1), powers(pow(BASE, -1, 2**64), 2 * len(text) + 1)
-        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(CODES[text] * self.up[: len(text)])))
+    def read(self, values: np.ndarray) -> None:
+        """Take a text as one number for each of its bytes or words."""
+        if len(values) >= len(self.up):
+            self.up, self.down = powers(BASE, 2 * len(values) + 1), powers(pow(BASE, -1, 2**64), 2 * len(values) + 1)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self.up[: len(values)], out=self.sums[1:])
 
-    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         h = (self.sums[ends] - self.sums[starts]) * self.down[starts]
         h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         return h ^ (h >> np.uint64(32))
@@ -56,51 +61,66 @@ class Hashes:
 
 def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
     """The least value of every run of ``size`` values."""
-    n = len(values)
-    padded = np.full(-(-n // size) * size, np.iinfo(np.uint64).max, np.uint64)
-    padded[:n] = values
-    blocks = padded.reshape(-1, size)
-    from_left = np.minimum.accumulate(blocks, axis=1).ravel()
-    from_right = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(from_right[: n - size + 1], from_left[size - 1 : n])
+    width = 1
+    while 2 * width <= size:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    rest = size - width
+    return np.minimum(values[: len(values) - rest], values[rest:])
+
 
+def numbers(text: bytes, step: int) -> np.ndarray:
+    """A number for every ``step`` bytes of a text."""
+    data = np.frombuffer(text, np.uint8)
+    if step == 1:
+        return CODES[data]
+    wide = np.zeros((len(data) // step, 8), np.uint8)
+    wide[:, :step] = data.reshape(-1, step)
+    return wide.view("<u8").ravel()
 
-def segments(text: bytes, length: int, hashes: Hashes) -> tuple[np.ndarray, ...]:
+
+def segments(text: bytes, length: int, hashes: Hashes, step: int = 1) -> tuple[np.ndarray, ...]:
     """Anchor, content hash, start and number of passages of each segment of a text.
 
     A segment holds all passages of ``length`` bytes that have one anchor; they
-    start at neighbouring bytes.
+    start ``step`` bytes apart.
     """
-    gram = length // 2
     if len(text) < length:
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
-    data = np.frombuffer(text, np.uint8)
-    hashes.read(data)
-    at = np.arange(len(data) - gram + 1)
-    grams = hashes.of(at, at + gram)
+    values, length = numbers(text, step), length // step
+    gram = length // 2
+    hashes.read(values)
+    n = len(values) - gram + 1
+    grams = hashes.of(slice(0, n), slice(gram, gram + n))
     # The place in the low bits tells equal grams apart.
-    placed = (grams >> PLACE_BITS << PLACE_BITS) | (at.astype(np.uint64) & np.uint64((1 << 20) - 1))
+    placed = (grams >> PLACE_BITS << PLACE_BITS) | (np.arange(n, dtype=np.uint64) & np.uint64((1 << 20) - 1))
     size = length - gram + 1
     least = least_in_windows(placed, size)
     starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
     counts = np.diff(np.append(starts, len(least)))
     offset = (least[starts].astype(np.int64) - starts) & ((1 << 20) - 1)
-    return grams[starts + offset], hashes.of(starts, starts + counts + length - 1), starts, counts
+    return grams[starts + offset], hashes.of(starts, starts + counts + length - 1), starts * step, counts
 
 
-def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """The starts of all suffixes in the order of their first ``depth`` bytes at least."""
+def sorted_by_byte(text: np.ndarray, starts: np.ndarray, depth: int) -> list[list[int]]:
+    """For each first byte, the starts of its suffixes in the order of their first ``depth`` bytes."""
+    data = text.tobytes()
+    starts = starts[np.argsort(text[starts], kind="stable")]
+    ends = np.searchsorted(text[starts], np.arange(257))
+    # One bucket at a time, so that only its suffixes are held as keys.
+    return [sorted(starts[a:b].tolist(), key=lambda i: data[i : i + depth]) for a, b in zip(ends, ends[1:])]
+
+
+def suffix_order(text: np.ndarray, depth: int, step: int = 1) -> np.ndarray:
+    """The starts of the suffixes at every ``step`` bytes, in the order of their first ``depth`` bytes at least."""
     n = len(text)
+    if step > 1:
+        return np.concatenate([np.array(b, np.int64) for b in sorted_by_byte(text, np.arange(0, n, step), depth)])
     # A suffix is smaller than its successor if the next different byte is larger; the last one never is.
     steps = np.sign(np.diff(text.astype(np.int16), append=-1))
     change = np.where(steps != 0, np.arange(n), n)
     smaller = steps[np.minimum.accumulate(change[::-1])[::-1]] > 0
-    data = text.tobytes()
-    starts = np.flatnonzero(smaller)
-    starts = starts[np.argsort(text[starts], kind="stable")]
-    ends = np.searchsorted(text[starts], np.arange(257))
-    # One bucket at a time, so that only its suffixes are held as keys.
-    direct = [sorted(starts[a:b].tolist(), key=lambda i: data[i : i + depth]) for a, b in zip(ends, ends[1:])]
+    direct = sorted_by_byte(text, np.flatnonzero(smaller), depth)
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     waiting[text[-1]].append(np.array([n - 1]))
     order = []
@@ -127,23 +147,26 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
 def common_prefix(data: np.ndarray, left: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
     """Whether the ``length`` bytes from each ``left`` are those from ``right``."""
     equal = np.arange(len(left))
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from each place
     for offset in range(0, length, 8):
-        width = min(8, length - offset)
-        view = np.lib.stride_tricks.sliding_window_view(data, width)
-        equal = equal[(view[left[equal] + offset] == view[right[equal] + offset]).all(axis=1)]
+        different = eights[left[equal] + offset] ^ eights[right[equal] + offset]
+        if length - offset < 8:
+            different &= np.uint64((1 << 8 * (length - offset)) - 1)
+        equal = equal[different == 0]
     out = np.zeros(len(left), bool)
     out[equal] = True
     return out
 
 
-def repeated_starts(parts: list[bytes], length: int) -> list[np.ndarray]:
+def repeated_starts(parts: list[bytes], length: int, step: int = 1) -> list[np.ndarray]:
     """For each part, where a string of ``length`` bytes starts that also starts elsewhere in the parts."""
     data = np.frombuffer(b"".join(parts), np.uint8)
     ends = np.cumsum([len(p) for p in parts])
     is_start = np.ones(len(data), bool)
     for end in ends.tolist():
         is_start[max(0, end - length + 1) : end] = False
-    order = suffix_order(data, length)
+    order = suffix_order(data, length, step)
     order = order[is_start[order]]
     same = common_prefix(data, order[:-1], order[1:], length)
     found = np.sort(order[np.append(same, False) | np.insert(same, 0, False)])
@@ -162,14 +185,14 @@ def joined(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
 KEY = ["_key", "_key2"]
 
 
-def _segment_rows(docs: DataFrame, length: int) -> DataFrame:
+def _segment_rows(docs: DataFrame, length: int, step: int) -> DataFrame:
     """All segments of all texts: the text's keys, start, passages, anchor and content."""
     names = ["start", "passages", "anchor", "content"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Hashes()
         for batch in sliced(batches):
-            found = [segments(t, length, hashes) for t in text_bytes(batch, "_text")]
+            found = [segments(t, length, hashes, step) for t in text_bytes(batch, "_text")]
             rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
             anchor, content, start, count = (np.concatenate(c) for c in zip(*found)) if found else segments(b"", length, hashes)
             columns = [batch.column(k).take(rows) for k in KEY] + [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c, pa.int64()) for c in (start, count, anchor, content)]
@@ -178,12 +201,12 @@ def _segment_rows(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, ", ".join(f"{c} long" for c in [*KEY, *names]))
 
 
-def _sorted_spans(rows: DataFrame, length: int) -> DataFrame:
+def _sorted_spans(rows: DataFrame, length: int, step: int) -> DataFrame:
     """Spans of segments that repeat in part; takes them with their bytes, all of one anchor together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(group: list[dict]) -> pa.RecordBatch:
-            found = repeated_starts([r["bytes"] for r in group], length)
+            found = repeated_starts([r["bytes"] for r in group], length, step)
             out = [(r["_key"], r["_key2"], r["start"] + a, r["start"] + b) for r, f in zip(group, found) if r["copies"] == 1 for a, b in joined(f, length)]
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)] if out else [pa.array([], pa.int64())] * 4, names=[*KEY, "from", "to"])
 
@@ -201,33 +224,34 @@ def _sorted_spans(rows: DataFrame, length: int) -> DataFrame:
     return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "_key long, _key2 long, `from` long, `to` long")
 
 
-def _counted_spans(rows: DataFrame, length: int) -> DataFrame:
+def _counted_spans(rows: DataFrame, length: int, step: int) -> DataFrame:
     """The same for anchors with very many different segments: each passage is counted by its hash.
 
     Such a group is never gathered, however many texts share the anchor.
     """
-    passage = lambda i: F.substring("bytes", i + 1, F.lit(length))
+    passage = lambda i: F.substring("bytes", i * step + 1, F.lit(length))
     hashes = F.transform(F.sequence(F.lit(0), (F.col("passages") - 1).cast("int")), lambda i: F.struct(F.xxhash64(passage(i)).alias("a"), F.hash(passage(i)).alias("b")))
-    each = rows.select(*KEY, "start", "copies", F.posexplode(hashes).alias("at", "h")).select(*KEY, (F.col("start") + F.col("at")).alias("from"), "copies", "h.a", "h.b")
+    each = rows.select(*KEY, "start", "copies", F.posexplode(hashes).alias("at", "h")).select(*KEY, (F.col("start") + F.col("at") * step).alias("from"), "copies", "h.a", "h.b")
     often = each.groupBy("a", "b").agg(F.sum("copies").alias("n")).filter("n > 1").select("a", "b")
     return each.filter("copies = 1").join(often, ["a", "b"]).select(*KEY, "from", (F.col("from") + length).alias("to"))
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, step: int = 1) -> DataFrame:
     """Spans of bytes of all texts that lie in repeated passages; takes (_key, _key2, _text)."""
-    found = saved(_segment_rows(docs, length), "segments")
+    size = (F.col("passages") - 1) * step + length  # of a segment
+    found = saved(_segment_rows(docs, length, step), "segments")
     often = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     found = saved(found.join(often, "anchor"), "segments-repeated")
     one = [F.first(c).alias(c) for c in (*KEY, "start")]  # any place where the segment stands
     kinds = found.groupBy("anchor", "content", "passages").agg(F.count("*").alias("copies"), *one)
     kinds = saved(kinds, "segment-kinds")
     whole = found.join(kinds.filter("copies > 1").select("anchor", "content", "passages"), ["anchor", "content", "passages"])
-    whole = whole.select(*KEY, F.col("start").alias("from"), (F.col("start") + F.col("passages") + length - 1).alias("to"))
+    whole = whole.select(*KEY, F.col("start").alias("from"), (F.col("start") + size).alias("to"))
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("least")).filter("kinds > 1 AND least = 1").select("anchor", "kinds")
-    part = F.substring(F.col("_text").cast("binary"), (F.col("start") + 1).cast("int"), (F.col("passages") + length - 1).cast("int"))
+    part = F.substring(F.col("_text").cast("binary"), (F.col("start") + 1).cast("int"), size.cast("int"))
     compared = saved(docs.join(kinds.join(mixed, "anchor"), KEY).select(*KEY, "start", "passages", "copies", "anchor", "kinds", part.alias("bytes")), "segments-compared")
-    partly = _sorted_spans(compared.filter(F.col("kinds") <= MOST_KINDS), length)
-    crowded = _counted_spans(compared.filter(F.col("kinds") > MOST_KINDS), length)
+    partly = _sorted_spans(compared.filter(F.col("kinds") <= MOST_KINDS), length, step)
+    crowded = _counted_spans(compared.filter(F.col("kinds") > MOST_KINDS), length, step)
     return whole.unionByName(partly).unionByName(crowded)
 
 
@@ -292,7 +316,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, words
     content = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(*others, content.alias("_text"), F.xxhash64(*others, content).alias("_key"), F.xxhash64(content).alias("_key2"))
     compared = keyed.select(*KEY, "_text")
-    searched = (coded_words(compared), length * CODE) if words else (compared, length)
+    searched = (coded_words(compared), length * CODE, CODE) if words else (compared, length)
     spans = saved_result(lambda: repeated_spans(*searched), "repeated-spans")
     by_text = spans.distinct().groupBy(*KEY).agg(F.collect_list(F.struct("from", "to")).alias("_spans"))
     both = keyed.join(by_text, KEY, "left").select(*others, "_text", "_spans")

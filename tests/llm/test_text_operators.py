@@ -115,6 +115,12 @@ def test_repeats_match_a_count_of_all_strings(table, monkeypatch, most_kinds):
         assert bytes(found[k]["kept"]) == bytes(b for i, b in enumerate(text) if i not in gone)
 
 
+def test_passages_of_words_start_only_where_a_word_does():
+    parts = [b"abcde12345fghij", b"Xbcde1234Yfghij"]
+    assert [s.tolist() for s in repeats.repeated_starts(parts, 5, step=5)] == [[10], [10]]
+    assert [s.tolist() for s in repeats.repeated_starts(parts, 5)] == [[1, 2, 3, 4, 10], [1, 2, 3, 4, 10]]
+
+
 def test_secrets_are_told_apart_by_their_owners(spark):
     # All credentials here are made up for the test.
     shared, own = "AKIA" + "EXAMPLE7" * 2, "password: abcdef123456"
