@@ -17,6 +17,7 @@ from ordertide.llm import ngram_join, packing, repeats, secrets, toxicity
 from ordertide.llm.tables import read_table, saved
 
 PASSAGE_WORDS = 51
+REMEMBERED_WORDS = 120_000  # by a task that packs; executors still hold memory from the earlier steps
 
 
 def with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
@@ -59,7 +60,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents, with their token ids and places in the training sequences."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), remembered=REMEMBERED_WORDS)
 
 
 STAGES = [

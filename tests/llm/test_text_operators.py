@@ -121,6 +121,19 @@ def test_passages_of_words_start_only_where_a_word_does():
     assert [s.tolist() for s in repeats.repeated_starts(parts, 5)] == [[1, 2, 3, 4, 10], [1, 2, 3, 4, 10]]
 
 
+def test_the_tokenizer_remembers_frequent_words_when_it_forgets_others(monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK", 0)
+    texts = [" ".join(["often", *(f"seldom{i}x{j}" for j in range(20))]).encode() for i in range(30)]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    whole = list(packing.word_ids(definition).encode(texts))
+    encoder, sizes = packing.word_ids(definition, 50), []
+    for ids, expected in zip(encoder.encode(texts), whole, strict=True):
+        assert ids == expected and b"often" in encoder
+        sizes.append(len(encoder))
+    assert max(sizes) <= 50
+
+
 def test_secrets_are_told_apart_by_their_owners(spark):
     # All credentials here are made up for the test.
     shared, own = "AKIA" + "EXAMPLE7" * 2, "password: abcdef123456"
