@@ -134,6 +134,26 @@ def test_the_tokenizer_remembers_frequent_words_when_it_forgets_others(monkeypat
     assert max(sizes) <= 50
 
 
+def test_the_tokenizer_gets_each_piece_of_words_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = packing.word_ids(f.read())
+    tokenizer, given = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    try:
+        # Made-up words: pieces with other signs and capitals, then some that can't be cut like that.
+        for text in ("Umbrella, (stone) 17", "umbrella! STONE. stone-umbrella71", "it's ?'s É1é e\u0301x \u212a² ½a 漢字1 _a_ µm ẞß <|endoftext|> a<|EndOfText|>b \x00a\x1c \ufffd"):
+            assert list(encoder.encode([text.encode()])) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+        assert sum(t.split().count("umbrella") + t.split().count("stone") for t in map(str.lower, given)) == 2
+    finally:
+        encoder.tokenizer = tokenizer
+
+
 def test_secrets_are_told_apart_by_their_owners(spark):
     # All credentials here are made up for the test.
     shared, own = "AKIA" + "EXAMPLE7" * 2, "password: abcdef123456"
